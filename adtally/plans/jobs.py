@@ -76,9 +76,7 @@ def intake_requests(spark: SparkSession, tables_dir: str, out_dir: str | None =
     intake.receipts(reqs).write.mode("errorifexists").parquet(f"{out_dir}/receipts")
     intake.publish(intake.stamp_events(reqs), f"{out_dir}/topic")
     published = spark.read.schema(intake.PUBLISHED).parquet(f"{out_dir}/topic")
-    stamped = intake.stamp_events(reqs).select("request_id", "position", "event")
-    return published.join(stamped, ["request_id", "position"]).select(
-        "request_id", "position", "msg_key", "event_id", "event")
+    return published.select("request_id", "position", "msg_key", "event_id", "event")
 
 
 def _intake_landing(spark: SparkSession, tables_dir: str, ingest_time, out_dir: str) -> LandingTables:

@@ -66,19 +66,22 @@ def _replace_partitions(df: DataFrame, path: str, partition_by) -> None:
 def write_facts(facts: DataFrame, path: str, load_id: str) -> None:
     """Append one load of facts, by day, sorted like the table's scan key."""
     out = facts.select(*FACT_COLUMNS, F.lit(load_id).alias("load_id"))
+    # Rebalance lets adaptive execution size the files: small late days are
+    # merged into few tasks and a busy day is split across several.
+    out = out.hint("rebalance", "event_date")
     out = out.sortWithinPartitions("event_date", "load_id", "campaign_id", "event_type")
     _replace_partitions(out, path, ("event_date", "load_id"))
 
 
 def write_rollup(rollup: DataFrame, path: str, load_id: str) -> None:
     """Append one load of rollup partial rows, by day."""
-    out = rollup.select(*ROLLUP_COLUMNS, F.lit(load_id).alias("load_id"))
+    out = rollup.select(*ROLLUP_COLUMNS, F.lit(load_id).alias("load_id")).hint("rebalance", "event_date")
     _replace_partitions(out.sortWithinPartitions("event_date", "load_id", "campaign_id"), path, ("event_date", "load_id"))
 
 
 def write_rejects(rejects: DataFrame, path: str, load_id: str) -> None:
     """Append one load of quarantined messages."""
-    out = rejects.select(*rejects.columns, F.lit(load_id).alias("load_id"))
+    out = rejects.select(*rejects.columns, F.lit(load_id).alias("load_id")).hint("rebalance")
     _replace_partitions(out, path, ("load_id",))
 
 
