@@ -2,9 +2,10 @@
 
 Every reader passes a fixed schema, so nothing is inferred and an unwritten
 table reads as an empty DataFrame of the right type.  Written tables are
-partitioned by `event_date` (facts, rollup) and by `load_id`, one value per
-landing run or streaming trigger.  A replayed trigger overwrites exactly its
-own `load_id` partitions, so replays never add rows.
+laid out as `load_id=<load>/event_date=<day>/` (facts, rollup) or
+`load_id=<load>/` (rejects), one load per landing run or streaming trigger.
+A replayed trigger overwrites exactly its own load folder, so replays never
+add rows, and filters on `event_date` still prune partitions.
 """
 
 from __future__ import annotations
@@ -55,34 +56,39 @@ def read_rejects(spark: SparkSession, path: str) -> DataFrame:
     return _read(spark, path, schema).select(*REJECTS.fieldNames())
 
 
-def _replace_partitions(df: DataFrame, path: str, partition_by) -> None:
-    """Write, replacing only the partitions present in `df` (idempotent per load)."""
-    (df.write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*partition_by)
-     .parquet(path))
+def _replace_load(df: DataFrame, path: str, load_id: str, partition_by=()) -> None:
+    """Write one load as `path/load_id=<id>/`, replacing that load's folder only.
+
+    A load (a batch run or a streaming trigger) owns exactly one folder, so a
+    retried load overwrites its own earlier attempt and nothing else, with a
+    plain overwrite instead of per-partition dynamic overwrite.
+    """
+    writer = df.write.mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(f"{path}/load_id={load_id}")
 
 
 def write_facts(facts: DataFrame, path: str, load_id: str) -> None:
-    """Append one load of facts, by day, sorted like the table's scan key."""
-    out = facts.select(*FACT_COLUMNS, F.lit(load_id).alias("load_id"))
-    # Rebalance lets adaptive execution size the files: small late days are
-    # merged into few tasks and a busy day is split across several.
-    out = out.hint("rebalance", "event_date")
-    out = out.sortWithinPartitions("event_date", "load_id", "campaign_id", "event_type")
-    _replace_partitions(out, path, ("event_date", "load_id"))
+    """Write one load of facts by day, sorted like the table's scan key.
+
+    Rebalance lets adaptive execution size the files: small late days are
+    merged into few tasks and a busy day is split across several.
+    """
+    out = facts.select(*FACT_COLUMNS).hint("rebalance", "event_date")
+    out = out.sortWithinPartitions("event_date", "campaign_id", "event_type")
+    _replace_load(out, path, load_id, ("event_date",))
 
 
 def write_rollup(rollup: DataFrame, path: str, load_id: str) -> None:
-    """Append one load of rollup partial rows, by day."""
-    out = rollup.select(*ROLLUP_COLUMNS, F.lit(load_id).alias("load_id")).hint("rebalance", "event_date")
-    _replace_partitions(out.sortWithinPartitions("event_date", "load_id", "campaign_id"), path, ("event_date", "load_id"))
+    """Write one load of rollup partial rows by day (already one row per key)."""
+    out = rollup.select(*ROLLUP_COLUMNS).sortWithinPartitions("event_date", "campaign_id")
+    _replace_load(out, path, load_id, ("event_date",))
 
 
 def write_rejects(rejects: DataFrame, path: str, load_id: str) -> None:
-    """Append one load of quarantined messages."""
-    out = rejects.select(*rejects.columns, F.lit(load_id).alias("load_id")).hint("rebalance")
-    _replace_partitions(out, path, ("load_id",))
+    """Write one load of quarantined messages."""
+    _replace_load(rejects.hint("rebalance"), path, load_id)
 
 
 def write_table(df: DataFrame, path: str, partition_by=()) -> None:
