@@ -168,12 +168,20 @@ def campaign_daily(spark: SparkSession, tables_dir: str, date_from=None, date_to
     return tables.read_rollup(spark, out_dir)
 
 
+def _table_root(spark: SparkSession, table_root: str | None, name: str, source: str) -> str:
+    """An existing versioned table, or a new one whose first version is `source`."""
+    if table_root is None:
+        root = new_run_dir(spark, name)
+        versions.create(spark, root, source)
+        return root
+    if versions.current(spark, table_root) is None:
+        versions.create(spark, table_root, source)
+    return table_root
+
+
 def compact_rollup(spark: SparkSession, tables_dir: str, table_root: str | None = None) -> DataFrame:
     """Fold partial rollup rows into one per key, published as a new version."""
-    root = table_root or new_run_dir(spark, "rollup")
-    source = _path(tables_dir, "rollup_partials")
-    if versions.current(spark, root) is None:
-        versions.publish(spark, root, source, note="initial")
+    root = _table_root(spark, table_root, "rollup", _path(tables_dir, "rollup_partials"))
     merged = merge_partials(versions.read_current(spark, root, tables.read_rollup))
     target = versions.new_data_path(root)
     tables.write_table(merged.sortWithinPartitions("event_date", "campaign_id"), target, ("event_date",))
@@ -184,9 +192,7 @@ def compact_rollup(spark: SparkSession, tables_dir: str, table_root: str | None
 def compact_facts(spark: SparkSession, tables_dir: str, table_root: str | None = None,
                   rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
     """Rewrite the fact table into few large files per day, as a new version."""
-    root = table_root or new_run_dir(spark, "facts")
-    if versions.current(spark, root) is None:
-        versions.publish(spark, root, _path(tables_dir, "landed_events"), note="initial")
+    root = _table_root(spark, table_root, "facts", _path(tables_dir, "landed_events"))
     facts = versions.read_current(spark, root, tables.read_facts)
     target = versions.new_data_path(root)
     tables.write_table(maintenance.compaction_layout(facts, rows_per_file), target, ("event_date",))
@@ -196,9 +202,7 @@ def compact_facts(spark: SparkSession, tables_dir: str, table_root: str | None =
 
 def dedup_events(spark: SparkSession, tables_dir: str, table_root: str | None = None) -> DataFrame:
     """Keep one row per event id (all rows with an empty id), as a new version."""
-    root = table_root or new_run_dir(spark, "facts")
-    if versions.current(spark, root) is None:
-        versions.publish(spark, root, _path(tables_dir, "landed_events"), note="initial")
+    root = _table_root(spark, table_root, "facts", _path(tables_dir, "landed_events"))
     facts = versions.read_current(spark, root, tables.read_facts)
     target = versions.new_data_path(root)
     deduped = maintenance.dedup_facts(facts).sortWithinPartitions("event_date", "campaign_id", "event_type")
@@ -215,15 +219,16 @@ def purge_retention(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF, k
     new versions of both whose retention floor hides the expired days.
     Returns the retained facts.
     """
+    fresh = table_root is None
     root = table_root or new_run_dir(spark, "retention")
     facts_root, rollup_root = f"{root}/facts", f"{root}/rollup"
-    if versions.current(spark, facts_root) is None:
-        versions.publish(spark, facts_root, _path(tables_dir, "landed_events"), note="initial")
-    if versions.current(spark, rollup_root) is None:
+    if fresh or versions.current(spark, facts_root) is None:
+        versions.create(spark, facts_root, _path(tables_dir, "landed_events"))
+    if fresh or versions.current(spark, rollup_root) is None:
         rollup_path = versions.new_data_path(rollup_root)
         facts = versions.read_current(spark, facts_root, tables.read_facts)
         tables.write_table(daily_from_facts(facts), rollup_path, ("event_date",))
-        versions.publish(spark, rollup_root, rollup_path, note="initial")
+        versions.create(spark, rollup_root, rollup_path)
     floor = maintenance.retention_floor(as_of, keep_days)
     for table_root in (facts_root, rollup_root):
         head = versions.current(spark, table_root)
