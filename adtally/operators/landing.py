@@ -110,6 +110,14 @@ def classify(messages: DataFrame, ingest_time, payload: str = "payload") -> Data
                     F.when(reason.isNull(), fact_struct).alias("_fact"))
 
 
+def slim(classified: DataFrame, keep=("message_id", "payload")) -> DataFrame:
+    """Only `reject_reason`, `_fact` and, for rejected rows, the kept input columns."""
+    rejected = F.col("reject_reason").isNotNull()
+    return classified.select(
+        "reject_reason", "_fact",
+        *[F.when(rejected, F.col(c)).alias(c) for c in keep])
+
+
 def _keep_present(struct_col: Column) -> Column:
     # A 0-or-1 element array: `inline` emits the row only when it is present.
     return F.inline(F.filter(F.array(struct_col), lambda x: x.isNotNull()))
