@@ -39,15 +39,16 @@ def retained(df: DataFrame, as_of, keep_days: int) -> DataFrame:
 def compaction_layout(facts: DataFrame, rows_per_file: int) -> DataFrame:
     """Facts arranged so each day is written as about count/rows_per_file files.
 
-    Per-day row counts (one row per day, so bounded by the calendar) are
-    joined back by broadcast; each row then gets a bucket within its day,
-    and the shuffle on (day, bucket) gives every task a bounded slice even
-    for the busiest day.
+    Per-day row counts (one row per day) are joined back; adaptive execution
+    broadcasts them when their measured size is under the broadcast
+    threshold and otherwise runs a sort-merge join whose skewed days it
+    splits.  Each row then gets a bucket within its day, and the shuffle on
+    (day, bucket) gives every task a bounded slice even for the busiest day.
     """
     per_day = facts.groupBy("event_date").agg(
         F.greatest(F.lit(1), F.ceil(F.count(F.lit(1)) / F.lit(rows_per_file))).cast("int").alias("_files"))
     bucket = F.pmod(F.xxhash64(*[F.col(c) for c in FACT_COLUMNS]), F.col("_files"))
-    return (facts.join(F.broadcast(per_day), "event_date")
+    return (facts.join(per_day, "event_date")
             .withColumn("_bucket", bucket)
             .repartition("event_date", "_bucket")
             .sortWithinPartitions("event_date", "campaign_id", "event_type")
