@@ -2,8 +2,8 @@
 
 Every reader passes a fixed schema, so nothing is inferred and an unwritten
 table reads as an empty DataFrame of the right type.  Written tables are
-laid out as `load_id=<load>/event_date=<day>/` (facts, rollup) or
-`load_id=<load>/` (rejects), one load per landing run or streaming trigger.
+laid out as `load_id=<load>/event_date=<day>/` (facts) or `load_id=<load>/`
+(rollup partials, rejects), one load per landing run or streaming trigger.
 A replayed trigger overwrites exactly its own load folder, so replays never
 add rows, and filters on `event_date` still prune partitions.
 """
@@ -81,9 +81,15 @@ def write_facts(facts: DataFrame, path: str, load_id: str) -> None:
 
 
 def write_rollup(rollup: DataFrame, path: str, load_id: str) -> None:
-    """Write one load of rollup partial rows by day (already one row per key)."""
-    out = rollup.select(*ROLLUP_COLUMNS).sortWithinPartitions("event_date", "campaign_id")
-    _replace_load(out, path, load_id, ("event_date",))
+    """Write one load of rollup partial rows, sorted by day and campaign.
+
+    A load's partials are one row per (day, campaign) it touched, so they are
+    kept together rather than split into a small file per day; Parquet
+    statistics on the sorted `event_date` still skip row groups for date
+    filters, and compaction writes the merged rollup partitioned by day.
+    """
+    out = rollup.select(*ROLLUP_COLUMNS).hint("rebalance").sortWithinPartitions("event_date", "campaign_id")
+    _replace_load(out, path, load_id)
 
 
 def write_rejects(rejects: DataFrame, path: str, load_id: str) -> None:
