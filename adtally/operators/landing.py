@@ -44,7 +44,7 @@ def time_status(obj: Column) -> Column:
     )
 
 
-def t(name: str) -> Column:
+def _taken(name: str) -> Column:
     """A field's text as taken by the second projection of `classify`."""
     return F.col(f"_t_{name}")
 
@@ -68,7 +68,7 @@ def classify(messages: DataFrame, ingest_time, payload: str = "payload") -> Data
                  *[numbers.price_value(F.col(f"_t_{n}")).alias(f"_p_{n}") for n in PRICES],
                  F.col("_ts_is_str"))
     obj = F.col("_obj")
-    etype, campaign = t("event_type"), t("campaign_id")
+    etype, campaign = _taken("event_type"), _taken("campaign_id")
     status = (
         F.when(~obj, F.lit(None).cast("string"))
         .when(~F.col("_ts_is_str"), F.lit("defaulted"))
@@ -89,14 +89,14 @@ def classify(messages: DataFrame, ingest_time, payload: str = "payload") -> Data
     is_win = etype == F.lit("win")
     clearing = F.col("_p_clearing_price_cpm")
     fact = {
-        "event_id": F.coalesce(t("event_id"), F.lit("")),
+        "event_id": F.coalesce(_taken("event_id"), F.lit("")),
         "event_type": etype,
         "event_time": F.when(given, F.col("_ts")).otherwise(ingest),
         "event_date": F.when(given, eventtime.date_as_written(F.col("_ts_text"))).otherwise(eventtime.utc_date(ingest)),
         "campaign_id": campaign,
     }
     for name in DIMENSIONS:
-        fact[name] = F.coalesce(t(name), F.lit(""))
+        fact[name] = F.coalesce(_taken(name), F.lit(""))
     fact["bid_price_cpm"] = F.col("_p_bid_price_cpm")
     fact["clearing_price_cpm"] = clearing
     fact["revenue_usd"] = F.when(is_win, round_exact(clearing / F.lit(1000.0), 6)).otherwise(F.lit(0.0))

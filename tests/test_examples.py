@@ -65,6 +65,7 @@ def test_time_without_offset_is_utc_and_date_is_as_written(spark):
     assert late.event_date == dt.date(2026, 6, 1) and late.event_time == dt.datetime(2026, 6, 2, 4, 30)
 
 
+# Made-up malformed times for the test.
 @pytest.mark.parametrize("ts", ["", "2026", "10:00:00", "2026-02-30T00:00:00Z", "20260601T100000", "yesterday"])
 def test_bad_times_rejected(spark, ts):
     assert one(spark, timestamp=ts) == "bad_timestamp"
@@ -87,6 +88,7 @@ def test_prices(spark):
     assert one(spark, event_type="win").revenue_usd == 0.0
 
 
+# Made-up corrupted payloads for the test.
 @pytest.mark.parametrize("payload", ["{bad", "[1,2]", "null", "", "42", '""', "{'event_type': 'click'}",
                                      '{"event_type": "impression"} trailing'])
 def test_malformed_payloads(spark, payload):
