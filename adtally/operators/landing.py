@@ -123,6 +123,16 @@ def _keep_present(struct_col: Column) -> Column:
     return F.inline(F.filter(F.array(struct_col), lambda x: x.isNotNull()))
 
 
+def rows_where(df: DataFrame, condition: Column, *cols: Column) -> DataFrame:
+    """`df.where(condition).select(*cols)` as a generator.
+
+    A filter over classified rows would be pushed below the projections that
+    compute them and evaluate the whole classification a second time; a
+    generator keeps one evaluation per row.
+    """
+    return df.select(_keep_present(F.when(condition, F.struct(*cols))))
+
+
 def facts_of(classified: DataFrame) -> DataFrame:
     """Valid rows as fact rows, in table order."""
     return classified.select(_keep_present(F.col("_fact")))

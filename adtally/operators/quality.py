@@ -5,23 +5,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from adtally.operators.landing import rows_where
 from adtally.operators.rollup import daily_from_facts, merge_partials
 from adtally.schemas import MEASURES, SPEND
 
 
 def reject_reason_counts(classified: DataFrame) -> DataFrame:
     """Rejected messages per (UTC publication day, first failing rule)."""
-    return (classified.where(F.col("reject_reason").isNotNull())
-            .groupBy(F.to_date("published_at").alias("published_date"), "reject_reason")
-            .agg(F.count(F.lit(1)).alias("n_messages")))
+    rejected = rows_where(classified, F.col("reject_reason").isNotNull(),
+                          F.to_date("published_at").alias("published_date"), F.col("reject_reason"))
+    return rejected.groupBy("published_date", "reject_reason").agg(F.count(F.lit(1)).alias("n_messages"))
 
 
 def late_arrival_counts(classified: DataFrame) -> DataFrame:
     """Valid events that arrived on a later UTC day than their event_date."""
-    landed = classified.select(
-        F.to_date("published_at").alias("arrival_date"),
-        F.col("_fact.event_date").alias("event_date"))
-    landed = landed.where(F.col("event_date") < F.col("arrival_date"))
+    arrival = F.to_date("published_at")
+    event_date = F.col("_fact.event_date")
+    landed = rows_where(classified, F.col("_fact").isNotNull() & (event_date < arrival),
+                        arrival.alias("arrival_date"), event_date.alias("event_date"))
     return (landed.groupBy("arrival_date", "event_date")
             .agg(F.count(F.lit(1)).alias("events"))
             .select("arrival_date", "event_date",

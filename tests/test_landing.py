@@ -46,3 +46,22 @@ def test_every_message_is_landed_or_rejected(spark):
     n_facts = landing.facts_of(classified).count()
     n_rejects = landing.rejects_of(classified).count()
     assert n_facts + n_rejects == msgs.count()
+
+
+def test_quality_monitors_match_plain_python(spark):
+    folder = data_dir("odd")
+    rows = jobs.messages(spark, folder).select("payload", "published_at").collect()
+    rejects, late = Counter(), Counter()
+    for r in rows:
+        fact, reason = bruteforce.land(r.payload, INGEST)
+        arrival = r.published_at.date()
+        if reason is not None:
+            rejects[(arrival, reason)] += 1
+        elif fact["event_date"] < arrival:
+            late[(arrival, fact["event_date"], (arrival - fact["event_date"]).days)] += 1
+    got_rejects = {(r.published_date, r.reject_reason): r.n_messages
+                   for r in jobs.reject_reason_counts(spark, folder, INGEST.isoformat()).collect()}
+    got_late = {(r.arrival_date, r.event_date, r.days_late): r.events
+                for r in jobs.late_arrival_counts(spark, folder, INGEST.isoformat()).collect()}
+    assert got_rejects == dict(rejects)
+    assert got_late == dict(late)
