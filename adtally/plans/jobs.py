@@ -163,52 +163,53 @@ def campaign_daily(spark: SparkSession, tables_dir: str, date_from=None, date_to
     """
     out_dir = out_dir or new_run_dir(spark, "campaign-daily")
     facts = reports.filter_dates(landed_events(spark, tables_dir), date_from, date_to)
-    (daily_from_facts(facts).write.mode("overwrite")
+    (daily_from_facts(facts).hint("rebalance", "event_date").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("event_date").parquet(out_dir))
     return tables.read_rollup(spark, out_dir)
 
 
-def _table_root(spark: SparkSession, table_root: str | None, name: str, source: str) -> str:
-    """An existing versioned table, or a new one whose first version is `source`."""
+def _table_head(spark: SparkSession, table_root: str | None, name: str, source: str):
+    """(root, current version) of an existing versioned table, or of a new one
+    whose first version is `source`."""
     if table_root is None:
         root = new_run_dir(spark, name)
-        versions.create(spark, root, source)
-        return root
-    if versions.current(spark, table_root) is None:
-        versions.create(spark, table_root, source)
-    return table_root
+        return root, versions.create(spark, root, source)
+    head = versions.current(spark, table_root)
+    return table_root, head if head is not None else versions.create(spark, table_root, source)
 
 
 def compact_rollup(spark: SparkSession, tables_dir: str, table_root: str | None = None) -> DataFrame:
     """Fold partial rollup rows into one per key, published as a new version."""
-    root = _table_root(spark, table_root, "rollup", _path(tables_dir, "rollup_partials"))
-    merged = merge_partials(versions.read_current(spark, root, tables.read_rollup))
+    root, head = _table_head(spark, table_root, "rollup", _path(tables_dir, "rollup_partials"))
+    merged = merge_partials(versions.read_version(spark, head, tables.read_rollup))
     target = versions.new_data_path(root)
-    tables.write_table(merged.sortWithinPartitions("event_date", "campaign_id"), target, ("event_date",))
-    versions.publish(spark, root, target, note="compact")
-    return versions.read_current(spark, root, tables.read_rollup)
+    merged = merged.hint("rebalance", "event_date").sortWithinPartitions("event_date", "campaign_id")
+    tables.write_table(merged, target, ("event_date",))
+    new = versions.publish(spark, root, target, note="compact", head=head)
+    return versions.read_version(spark, new, tables.read_rollup)
 
 
 def compact_facts(spark: SparkSession, tables_dir: str, table_root: str | None = None,
                   rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
     """Rewrite the fact table into few large files per day, as a new version."""
-    root = _table_root(spark, table_root, "facts", _path(tables_dir, "landed_events"))
-    facts = versions.read_current(spark, root, tables.read_facts)
+    root, head = _table_head(spark, table_root, "facts", _path(tables_dir, "landed_events"))
+    facts = versions.read_version(spark, head, tables.read_facts)
     target = versions.new_data_path(root)
     tables.write_table(maintenance.compaction_layout(facts, rows_per_file), target, ("event_date",))
-    versions.publish(spark, root, target, note="compact")
-    return versions.read_current(spark, root, tables.read_facts)
+    new = versions.publish(spark, root, target, note="compact", head=head)
+    return versions.read_version(spark, new, tables.read_facts)
 
 
 def dedup_events(spark: SparkSession, tables_dir: str, table_root: str | None = None) -> DataFrame:
     """Keep one row per event id (all rows with an empty id), as a new version."""
-    root = _table_root(spark, table_root, "facts", _path(tables_dir, "landed_events"))
-    facts = versions.read_current(spark, root, tables.read_facts)
+    root, head = _table_head(spark, table_root, "facts", _path(tables_dir, "landed_events"))
+    facts = versions.read_version(spark, head, tables.read_facts)
     target = versions.new_data_path(root)
-    deduped = maintenance.dedup_facts(facts).sortWithinPartitions("event_date", "campaign_id", "event_type")
+    deduped = (maintenance.dedup_facts(facts).hint("rebalance", "event_date")
+               .sortWithinPartitions("event_date", "campaign_id", "event_type"))
     tables.write_table(deduped, target, ("event_date",))
-    versions.publish(spark, root, target, note="dedup")
-    return versions.read_current(spark, root, tables.read_facts)
+    new = versions.publish(spark, root, target, note="dedup", head=head)
+    return versions.read_version(spark, new, tables.read_facts)
 
 
 def purge_retention(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF, keep_days: int = DEFAULT_KEEP_DAYS,
@@ -216,25 +217,29 @@ def purge_retention(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF, k
     """Drop fact days on or before as_of - keep_days, from facts and rollup.
 
     Builds the rollup of the facts first (one version each), then publishes
-    new versions of both whose retention floor hides the expired days.
-    Returns the retained facts.
+    new versions of both whose retention floor hides the expired days: no
+    data is rewritten.  Returns the retained facts.
     """
-    fresh = table_root is None
     root = table_root or new_run_dir(spark, "retention")
     facts_root, rollup_root = f"{root}/facts", f"{root}/rollup"
-    if fresh or versions.current(spark, facts_root) is None:
-        versions.create(spark, facts_root, _path(tables_dir, "landed_events"))
-    if fresh or versions.current(spark, rollup_root) is None:
+    source = _path(tables_dir, "landed_events")
+    if table_root is None:
+        facts_head, rollup_head = versions.create(spark, facts_root, source), None
+    else:
+        facts_head = _table_head(spark, facts_root, "facts", source)[1]
+        rollup_head = versions.current(spark, rollup_root)
+    if rollup_head is None:
         rollup_path = versions.new_data_path(rollup_root)
-        facts = versions.read_current(spark, facts_root, tables.read_facts)
-        tables.write_table(daily_from_facts(facts), rollup_path, ("event_date",))
-        versions.create(spark, rollup_root, rollup_path)
+        facts = versions.read_version(spark, facts_head, tables.read_facts)
+        tables.write_table(daily_from_facts(facts).hint("rebalance", "event_date"), rollup_path, ("event_date",))
+        rollup_head = versions.create(spark, rollup_root, rollup_path)
     floor = maintenance.retention_floor(as_of, keep_days)
-    for table_root in (facts_root, rollup_root):
-        head = versions.current(spark, table_root)
+    for table, head in ((facts_root, facts_head), (rollup_root, rollup_head)):
         keep_floor = floor if head.floor_date is None else max(floor, head.floor_date)
-        versions.publish(spark, table_root, head.data_path, floor_date=keep_floor, note="retention")
-    return versions.read_current(spark, facts_root, tables.read_facts)
+        new = versions.publish(spark, table, head.data_path, floor_date=keep_floor, note="retention", head=head)
+        if table == facts_root:
+            facts_head = new
+    return versions.read_version(spark, facts_head, tables.read_facts)
 
 
 def reconcile_rollup_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
