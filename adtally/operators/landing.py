@@ -11,6 +11,8 @@ the intake backfill.
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -55,18 +57,39 @@ def classify(messages: DataFrame, ingest_time, payload: str = "payload") -> Data
     Three projections: parse once; take each field's text once; then apply
     the rules.  Each step's values are reused, not re-derived, by the next.
     """
+    keep = tuple(messages.columns)
+    if isinstance(ingest_time, Column):
+        steps = _classify_steps(keep, payload, ingest_time)
+    else:
+        steps = _cached_steps(keep, payload, str(ingest_time))
+    d = messages
+    for step in steps:
+        d = d.select(*step)
+    return d
+
+
+@functools.lru_cache(maxsize=64)
+def _cached_steps(keep: tuple, payload: str, ingest_time: str):
+    # Unresolved column expressions can be reused by every DataFrame with
+    # these columns, so a stream builds them once rather than every trigger.
+    return _classify_steps(keep, payload, ingest_time)
+
+
+def _classify_steps(keep: tuple, payload: str, ingest_time) -> list[list[Column]]:
     ingest = eventtime.as_timestamp(ingest_time)
-    keep = list(messages.columns)
-    d = _parsed(messages, payload)
+    keep_cols = [F.col(c) for c in keep]
+    parsed = jsontext.parse_object(F.col(payload), STAMPED_FIELDS)
+    step1 = keep_cols + [parsed.alias(_J)]
     obj = jsontext.is_object(F.col(payload), F.col(_J))
     texts = [_text(n).alias(f"_t_{n}") for n in STAMPED_FIELDS if n != "timestamp"]
-    d = d.select(*keep, obj.alias("_obj"), *texts,
-                 F.when(obj, jsontext.is_string(_value("timestamp"))).alias("_ts_is_str"),
-                 F.when(obj, _text("timestamp")).alias("_ts_text"))
-    d = d.select(*keep, *[c for c in d.columns if c.startswith("_t_") or c in ("_obj", "_ts_text")],
-                 F.when(F.col("_ts_is_str"), eventtime.parse_iso(F.col("_ts_text"))).alias("_ts"),
-                 *[numbers.price_value(F.col(f"_t_{n}")).alias(f"_p_{n}") for n in PRICES],
-                 F.col("_ts_is_str"))
+    step2 = keep_cols + [obj.alias("_obj"), *texts,
+                         F.when(obj, jsontext.is_string(_value("timestamp"))).alias("_ts_is_str"),
+                         F.when(obj, _text("timestamp")).alias("_ts_text")]
+    text_cols = [F.col(f"_t_{n}") for n in STAMPED_FIELDS if n != "timestamp"]
+    step3 = keep_cols + [F.col("_obj"), *text_cols, F.col("_ts_text"),
+                         F.when(F.col("_ts_is_str"), eventtime.parse_iso(F.col("_ts_text"))).alias("_ts"),
+                         *[numbers.price_value(F.col(f"_t_{n}")).alias(f"_p_{n}") for n in PRICES],
+                         F.col("_ts_is_str")]
     obj = F.col("_obj")
     etype, campaign = _taken("event_type"), _taken("campaign_id")
     status = (
@@ -106,8 +129,8 @@ def classify(messages: DataFrame, ingest_time, payload: str = "payload") -> Data
     fact["is_win"] = is_win.cast("int")
     fact["is_conversion"] = (etype == F.lit("conversion")).cast("int")
     fact_struct = F.struct(*[fact[c].alias(c) for c in FACT_COLUMNS])
-    return d.select(*keep, reason.alias("reject_reason"),
-                    F.when(reason.isNull(), fact_struct).alias("_fact"))
+    step4 = keep_cols + [reason.alias("reject_reason"), F.when(reason.isNull(), fact_struct).alias("_fact")]
+    return [step1, step2, step3, step4]
 
 
 def slim(classified: DataFrame, keep=("message_id", "payload")) -> DataFrame:
