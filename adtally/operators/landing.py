@@ -1,8 +1,8 @@
 """Landing rules: decode keyed event messages, validate them and flatten
 valid ones into fact rows.
 
-One projection over the messages parses each payload once and adds a
-`reject_reason` (the first failing rule) and the 21 fact columns.  Facts and
+A short chain of projections over the messages parses each payload once and
+adds a `reject_reason` (the first failing rule) and the 21 fact columns.  Facts and
 rejects are then split with a generator rather than a filter, so the
 optimizer cannot copy the whole classification into a pushed-down
 predicate.  The same projection serves the batch job, the streaming job and

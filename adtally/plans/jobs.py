@@ -56,7 +56,11 @@ def rollup_partials(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- intake -----------------------------------------------------------------
 
 def ingest_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each request body split into one row per element with its position."""
+    """Each request body split into one row per element with its position.
+
+    `adtally.operators.intake.receipts` gives the matching count per request
+    (0 for an empty array or a body that is not an array).
+    """
     return intake.split_requests(requests(spark, tables_dir))
 
 
@@ -68,12 +72,13 @@ def validate_intake(spark: SparkSession, tables_dir: str) -> DataFrame:
 def intake_requests(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Stamp accepted requests' events and publish them as keyed messages.
 
-    Writes the topic (`topic/`) and per-request receipts (`receipts/`), and
-    returns request_id, position, msg_key, event_id and event.
+    Writes the topic (`topic/`) and one receipt per request (`receipts/`:
+    accepted, reason and the number of events produced), and returns
+    request_id, position, msg_key, event_id and event.
     """
     out_dir = out_dir or new_run_dir(spark, "intake")
     reqs = requests(spark, tables_dir)
-    intake.receipts(reqs).write.mode("errorifexists").parquet(f"{out_dir}/receipts")
+    intake.validate_requests(reqs).write.mode("errorifexists").parquet(f"{out_dir}/receipts")
     intake.publish(intake.stamp_events(reqs), f"{out_dir}/topic")
     published = spark.read.schema(intake.PUBLISHED).parquet(f"{out_dir}/topic")
     return published.select("request_id", "position", "msg_key", "event_id", "event")
