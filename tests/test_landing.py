@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 from collections import Counter
 
 import pytest
@@ -65,3 +66,57 @@ def test_quality_monitors_match_plain_python(spark):
                 for r in jobs.late_arrival_counts(spark, folder, INGEST.isoformat()).collect()}
     assert got_rejects == dict(rejects)
     assert got_late == dict(late)
+
+
+def _same_text(got, value):
+    """A decoded field against the parsed JSON value it came from."""
+    if value is None:
+        return got is None
+    if isinstance(value, str):
+        return got == value
+    if isinstance(value, bool):
+        return got == ("true" if value else "false")
+    if isinstance(value, (int, float)):
+        return got is not None and float(got) == float(value)
+    return got is not None and json.loads(got) == value
+
+
+def test_decoded_fields_match_plain_python(spark):
+    from adtally.schemas import STAMPED_FIELDS
+
+    folder = data_dir("odd")
+    source = {r.message_id: r.payload for r in jobs.messages(spark, folder).collect()}
+    decoded = landing.decoded_payloads(jobs.messages(spark, folder)).collect()
+    assert len(decoded) == len(source)
+    for row in decoded:
+        event = bruteforce.loads_object(source[row.message_id])
+        assert row.is_object == (event is not None)
+        for name in STAMPED_FIELDS:
+            assert _same_text(row[name], None if event is None else event.get(name)), (row.message_id, name)
+
+
+def test_numbers_keep_their_written_text(spark):
+    payload = '{"bid_price_cpm": 1.50, "clearing_price_cpm": 1e308, "user_id": 42, "event_id": "x"}'
+    msgs = spark.createDataFrame([(1, payload)], "message_id bigint, payload string")
+    row = landing.decoded_payloads(msgs).first()
+    assert (row.bid_price_cpm, row.clearing_price_cpm, row.user_id, row.event_id) == ("1.50", "1e308", "42", "x")
+
+
+def test_time_status_matches_plain_python(spark):
+    folder = data_dir("odd")
+    expected = {}
+    for r in jobs.messages(spark, folder).collect():
+        event = bruteforce.loads_object(r.payload)
+        if event is None:
+            continue
+        ts = event.get("timestamp")
+        if not isinstance(ts, str):
+            expected[r.message_id] = ("defaulted", INGEST.replace(tzinfo=None), INGEST.date())
+        else:
+            when = bruteforce.parse_time(ts)
+            expected[r.message_id] = (("bad", None, None) if when is None else
+                                      ("given", when.astimezone(dt.timezone.utc).replace(tzinfo=None),
+                                       dt.date.fromisoformat(ts[:10])))
+    got = {r.message_id: (r.time_status, r.event_time, r.event_date)
+           for r in jobs.normalize_time(spark, folder, INGEST.isoformat()).collect()}
+    assert got == expected
