@@ -74,3 +74,18 @@ def test_compact_rollup_keeps_totals(spark, scratch_dir):
 
 def test_unwritten_table_reads_empty(spark, scratch_dir):
     assert tables.read_facts(spark, f"{scratch_dir}/never").count() == 0
+
+
+def test_daily_rebuild_replaces_only_the_rebuilt_days(spark, scratch_dir):
+    folder = data_dir("sf0.01")
+    out = f"{scratch_dir}/daily"
+    full = rows(jobs.campaign_daily(spark, folder, out_dir=out))
+
+    def files(day):
+        return sorted(glob.glob(os.path.join(out, f"event_date={day}", "*.parquet")))
+
+    kept_before, rebuilt_before = files("2026-03-10"), files("2026-03-20")
+    again = jobs.campaign_daily(spark, folder, date_from="2026-03-20", date_to="2026-03-21", out_dir=out)
+    assert files("2026-03-10") == kept_before and kept_before
+    assert files("2026-03-20") != rebuilt_before and files("2026-03-20")
+    assert rows(again) == full
