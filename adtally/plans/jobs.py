@@ -10,6 +10,7 @@ return what they read back from their own output.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -77,18 +78,24 @@ def intake_requests(spark: SparkSession, tables_dir: str, out_dir: str | None =
     request_id, position, msg_key, event_id and event.
     """
     out_dir = out_dir or new_run_dir(spark, "intake")
-    reqs = requests(spark, tables_dir)
-    intake.validate_requests(reqs).write.mode("errorifexists").parquet(f"{out_dir}/receipts")
-    intake.publish(intake.stamp_events(reqs), f"{out_dir}/topic")
+    reqs = intake.with_items(requests(spark, tables_dir)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        intake.validate_requests(reqs).write.mode("errorifexists").parquet(f"{out_dir}/receipts")
+        intake.publish(intake.stamp_events(reqs), f"{out_dir}/topic")
+    finally:
+        reqs.unpersist()
     published = spark.read.schema(intake.PUBLISHED).parquet(f"{out_dir}/topic")
     return published.select("request_id", "position", "msg_key", "event_id", "event")
 
 
 def _intake_landing(spark: SparkSession, tables_dir: str, ingest_time, out_dir: str) -> LandingTables:
     """Publish accepted requests to a topic folder, then land the topic."""
-    reqs = requests(spark, tables_dir)
+    stamped = intake.stamp_events(requests(spark, tables_dir)).persist(StorageLevel.MEMORY_AND_DISK)
     topic = f"{out_dir}/topic"
-    intake.publish(intake.stamp_events(reqs), topic)
+    try:
+        intake.publish(stamped, topic)
+    finally:
+        stamped.unpersist()
     published = spread(spark.read.schema(intake.PUBLISHED).parquet(topic))
     out = LandingTables(f"{out_dir}/landed")
     land(published, out, ingest_time, reject_keep=("request_id", "position", "payload"))
