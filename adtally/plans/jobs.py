@@ -183,6 +183,7 @@ def campaign_daily(spark: SparkSession, tables_dir: str, date_from=None, date_to
 def _table_head(spark: SparkSession, table_root: str | None, name: str, source: str):
     """(root, current version) of an existing versioned table, or of a new one
     whose first version is `source`."""
+    configure(spark)
     if table_root is None:
         root = new_run_dir(spark, name)
         return root, versions.create(spark, root, source)
@@ -232,7 +233,7 @@ def purge_retention(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF, k
     new versions of both whose retention floor hides the expired days: no
     data is rewritten.  Returns the retained facts.
     """
-    root = table_root or new_run_dir(spark, "retention")
+    root = table_root or new_run_dir(configure(spark), "retention")
     facts_root, rollup_root = f"{root}/facts", f"{root}/rollup"
     source = _path(tables_dir, "landed_events")
     if table_root is None:
