@@ -50,6 +50,12 @@ def read_rollup(spark: SparkSession, path: str) -> DataFrame:
     return _read(spark, path, schema).select(*ROLLUP_COLUMNS)
 
 
+def read_rollup_loads(spark: SparkSession, path: str) -> DataFrame:
+    """Rollup partial rows with the `load_id` that wrote them."""
+    schema = T.StructType(ROLLUP.fields + [LOAD_ID])
+    return _read(spark, path, schema).select(*ROLLUP_COLUMNS, "load_id")
+
+
 def read_rejects(spark: SparkSession, path: str) -> DataFrame:
     schema = T.StructType(REJECTS.fields + [LOAD_ID])
     return _read(spark, path, schema).select(*REJECTS.fieldNames())
