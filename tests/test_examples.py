@@ -162,3 +162,14 @@ def test_documented_example_ratios(spark):
 def test_byte_order_of_campaigns(spark):
     events = [{**BASE, "campaign_id": c} for c in ["cmp_2", "cmp_10", "CMP_3", " cmp"]]
     assert [r.campaign_id for r in _report_from(spark, events)] == [" cmp", "CMP_3", "cmp_10", "cmp_2"]
+
+
+def test_rerunning_a_load_replaces_it(spark, scratch_dir):
+    out = LandingTables(scratch_dir)
+    batch = messages(spark, [BASE, {**BASE, "event_type": "bogus"}, {**BASE, "event_type": "win", "clearing_price_cpm": 2.0}])
+    land(batch, out, INGEST, load_id="b-retry")
+    land(batch, out, INGEST, load_id="b-retry")
+    assert tables.read_facts(spark, out.facts).count() == 2
+    assert tables.read_rejects(spark, out.rejects).count() == 1
+    (r,) = reports.campaign_report(tables.read_rollup(spark, out.rollup)).collect()
+    assert (r.impressions, r.wins, r.spend_usd) == (1, 1, 0.002)
