@@ -47,9 +47,28 @@ def _outer(text: Column, first: str, last: str) -> Column:
     return (F.substring(inner, 1, 1) == F.lit(first)) & (F.substring(inner, -1, 1) == F.lit(last))
 
 
+# A closing brace followed by a comma or another brace: the only way text that
+# starts with `{` and ends with `}` can hold more than one value.
+_MORE_AFTER_CLOSE = r"\}[ \t\n\r]*[,{}]"
+
+
+def _single_value(text: Column) -> Column:
+    """True when the text is exactly one JSON value (it is the only element of `[text]`)."""
+    options = {k: v for k, v in STRICT_OPTIONS.items() if k != "columnNameOfCorruptRecord"}
+    wrapped = F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(T.VariantType()), options)
+    return F.coalesce(F.size(wrapped) == F.lit(1), F.lit(False))
+
+
 def is_object(text: Column, parsed: Column) -> Column:
-    """True when the text is exactly one strict JSON object."""
-    return F.coalesce(parsed.isNotNull() & parsed[_CORRUPT].isNull() & _outer(text, "{", "}"), F.lit(False))
+    """True when the text is exactly one strict JSON object.
+
+    The reader stops after the first complete object, so text with a closing
+    brace followed by more values is parsed again as the only element of an
+    array; flat payloads rarely take that second parse.
+    """
+    shaped = parsed.isNotNull() & parsed[_CORRUPT].isNull() & _outer(text, "{", "}")
+    single = F.when(text.rlike(_MORE_AFTER_CLOSE), _single_value(text)).otherwise(F.lit(True))
+    return F.coalesce(shaped & single, F.lit(False))
 
 
 def is_array_text(text: Column) -> Column:
