@@ -1,0 +1,101 @@
+"""Passages repeated within or across documents, by content-defined chunking.
+
+A gear hash rolls over the bytes of every text; where it is small at a
+white-space byte, a chunk ends.  Cuts depend only on the few bytes before them,
+so text inserted or removed elsewhere leaves the chunks of a passage as they
+are.  Chunks are matched by digest, and neighbouring repeated chunks are
+joined into passages.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+from functools import lru_cache
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from adtally.llm.storage import Scratch
+from adtally.llm.words import WHITESPACE, mix, word_groups
+
+CHUNK_WORDS = 6      # mean words of a chunk
+REACH = 16           # bytes that the gear hash remembers
+
+
+@lru_cache(maxsize=1)
+def _gear() -> np.ndarray:
+    return np.random.default_rng(5).integers(0, 2**32, 256, dtype=np.uint32)
+
+
+def gear_hash(data: np.ndarray) -> np.ndarray:
+    """The gear hash h = 2 * h + gear[byte] over the last REACH bytes, after every byte."""
+    h = _gear()[data]
+    step = 1
+    while step < REACH:
+        shifted = h[:-step] << np.uint32(step)
+        h[step:] += shifted
+        step *= 2
+    return h
+
+
+def _chunk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    white = np.zeros(256, bool)
+    white[list(WHITESPACE)] = True
+    for batch in batches:
+        for words in word_groups(batch.column("text")):
+            if not len(words.hashes):
+                continue
+            counts = np.diff(words.bounds)
+            h = gear_hash(words.data)
+            before = np.maximum(words.starts - 1, 0)
+            # The hash is that of the text alone once REACH of its bytes are read.
+            own = before - np.repeat(words.text_bytes[:-1], counts) >= REACH - 1
+            cut = own & (h[before] < np.uint32(2**32 // CHUNK_WORDS))
+            cut[words.bounds[:-1][counts > 0]] = True
+            first = np.flatnonzero(cut)
+            sizes = np.diff(np.append(first, len(words.hashes)))
+            place = (np.arange(len(words.hashes)) - np.repeat(first, sizes)).astype(np.uint64)
+            values = np.add.reduceat(mix(words.hashes + place * np.uint64(0x9E3779B97F4A7C15)), first)
+            row = np.searchsorted(words.bounds, first, side="right") - 1
+            rows = pa.array(words.first + row)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id").take(rows), batch.column("text_key").take(rows),
+                 pa.array(mix(values + sizes.astype(np.uint64)).view(np.int64)),
+                 pa.array((first - words.bounds[row]).astype(np.int32)), pa.array(sizes.astype(np.int32))],
+                ["doc_id", "text_key", "digest", "first_word", "words"])
+
+
+def repeated_passages(docs: DataFrame, min_words: int = 15) -> DataFrame:
+    """Passages of `docs` (columns doc_id, text; others are ignored) that several documents share.
+
+    Repeats within one document don't count, nor do rows without an id.  Words are compared with A-Z lower-cased.  A passage is a run of repeated
+    chunks of at least `min_words` words together; as chunks that reach past
+    the repeated text don't match, it is found a few words short at both ends.
+    Returns one row per occurrence: doc_id, start_word and end_word (exclusive,
+    from 0), first_doc_id (the smallest id that holds the passage's first
+    chunk) and kept (whether this is that document).  Deduplicating a corpus
+    means cutting the occurrences that are not kept.  Texts without words, null
+    ones included, have no passages.
+    """
+    scratch = Scratch(docs.sparkSession, "passages")
+    chunks = scratch.write(
+        docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.hash("text").alias("text_key"), "text")
+        .mapInArrow(_chunk, "doc_id long, text_key int, digest long, first_word int, words int"), "chunks")
+    repeated = (chunks.groupBy("digest").agg(F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("last_doc_id"))
+                .where("first_doc_id < last_doc_id").drop("last_doc_id"))
+    found = chunks.join(repeated, "digest")
+    # Rows of one text meet here: neighbouring chunks follow each other without a gap.
+    text = ["doc_id", "text_key"]
+    in_order = Window.partitionBy(*text).orderBy("first_word")
+    end = F.col("first_word") + F.col("words")
+    starts = F.coalesce(F.lag(end).over(in_order) < F.col("first_word"), F.lit(True))
+    runs = (found.withColumn("end_word", end).withColumn("starts", starts.cast("int"))
+            .withColumn("run", F.sum("starts").over(in_order)))
+    return (runs.groupBy(*text, "run")
+            .agg(F.min("first_word").alias("start_word"), F.max("end_word").alias("end_word"),
+                 F.min_by("first_doc_id", "first_word").alias("first_doc_id"))
+            .where(F.col("end_word") - F.col("start_word") >= min_words)
+            .select("doc_id", "start_word", "end_word", "first_doc_id",
+                    F.col("doc_id").eqNullSafe(F.col("first_doc_id")).alias("kept")))
