@@ -37,6 +37,8 @@ DIRECTIONS = 24          # projections whose window collisions are counted
 WINDOW = 1.6             # half window, in standard deviations of a pair at the threshold
 CELL = 256               # vectors a cell should hold
 BLOCK = 2048             # vectors of a cell compared in one task at once
+STRIP = 256              # of these, vectors whose collisions are counted together
+PAIRS = 50_000           # cosines computed together
 MISS = 1e-3              # chance that a pair exactly at the threshold is missed
 SAMPLE = 10_000          # vectors the medians of the projections are taken from
 
@@ -93,23 +95,29 @@ def _compare(plan: Plan):
             values = (unit @ plan.directions).astype(np.float32)
             rows, columns = np.flatnonzero(block == low), np.flatnonzero(block == high)
             links, part, joined = np.zeros(len(ids), np.int64), np.arange(len(ids)), []
-            for x, i in enumerate(rows):
-                other = columns[x + 1:] if low == high else columns
-                near = (np.abs(values[other] - values[i]) <= plan.half_window).sum(axis=1)
-                other = other[near >= plan.least_collisions]
-                if place and len(other):   # a pair belongs to the first table that puts it in one cell
-                    other = other[~(cells[other] == cells[i]).any(axis=1)]
-                if not len(other):
-                    continue
-                other = other[(unit[other] * unit[i]).sum(axis=1) >= plan.threshold]
-                if len(other):
-                    links[i] += copies[other].sum()
-                    links[other] += copies[i]
-                    # One link to each part of the cell that `i` was not yet joined with.
-                    for old, j in zip(*np.unique(part[other], return_index=True), strict=True):
-                        if old != part[i]:
-                            joined.append((i, other[j]))
-                            part[part == old] = part[i]
+            for start in range(0, len(rows), STRIP):
+                strip = rows[start:start + STRIP]
+                hits = np.zeros((len(strip), len(columns)), np.uint8)
+                for k in range(DIRECTIONS):
+                    hits += np.abs(values[strip, k, None] - values[columns, k]) <= plan.half_window
+                x, y = np.nonzero(hits >= plan.least_collisions)
+                x, y = strip[x], columns[y]
+                keep = x < y if low == high else np.ones(len(x), bool)
+                for k in range(place):   # a pair belongs to the first table that puts it in one cell
+                    keep &= cells[x, k] != cells[y, k]
+                x, y = x[keep], y[keep]
+                for at in range(0, len(x), PAIRS):
+                    i, j = x[at:at + PAIRS], y[at:at + PAIRS]
+                    near = np.einsum("ij,ij->i", unit[i], unit[j]) >= plan.threshold
+                    i, j = i[near], j[near]
+                    links += np.bincount(i, weights=copies[j], minlength=len(ids)).astype(np.int64)
+                    links += np.bincount(j, weights=copies[i], minlength=len(ids)).astype(np.int64)
+                    while len(i):        # one link for every two parts of the cell that it joins
+                        apart = part[i] != part[j]
+                        i, j = i[apart], j[apart]
+                        if len(i):
+                            joined.append((i[0], j[0]))
+                            part[part == part[i[0]]] = part[j[0]]
             linked = np.flatnonzero(links)
             a, b = np.array(joined, np.int64).reshape(-1, 2).T
             yield pa.RecordBatch.from_arrays(
