@@ -7,14 +7,16 @@ reaches a threshold, and every group of linked documents gets one id.
    sequence, its shingle count, MinHash band keys and an 8-bit signature.
    Documents with the same word sequence are one class from here on, so any
    number of copies costs as much as one.
-2. Classes that share a band key are candidates.  Each is compared with the
-   smallest class of its bucket; classes that these links leave apart are then
-   compared with the rest of their bucket, in blocks of bounded size.
-3. A comparison reads the signatures in batches.  After each batch the
-   posterior of the similarity (uniform prior) decides: a pair is dropped once
-   the chance that it reaches the threshold falls below `miss`.
-4. Surviving pairs are confirmed on their full shingle sets, and connected
-   components of the confirmed links are the groups.
+2. Classes that share a band key are candidates.  A comparison reads their
+   signatures in batches.  After each batch the posterior of the similarity
+   (uniform prior) decides: a pair is dropped once the chance that it reaches
+   the threshold falls below `miss`.  Survivors are confirmed on their full
+   shingle sets.
+3. Each class is first compared with the smallest one of its bucket.  Classes
+   that these links leave apart are then compared with the rest of their
+   bucket, in blocks of bounded size; one link between two parts is enough, so
+   a task returns links that join parts, never all pairs.
+4. Connected components of the confirmed links are the groups.
 """
 
 from __future__ import annotations
@@ -36,8 +38,7 @@ from adtally.llm.words import mix, sequence_hashes, shingles, word_groups
 BANDS, ROWS = 32, 6
 HASHES = BANDS * ROWS
 BATCH = 32                # signature values compared between two decisions
-BLOCK = 4096              # bucket members compared within one task at once
-CERTAIN = 1e-9            # chance of error at which a link needs only one witness
+BLOCK = 2048              # bucket members compared within one task at once
 
 SKETCH = ("doc_id long, text_key long, class long, n_shingles long, bands array<long>, signature binary")
 
@@ -96,8 +97,8 @@ def _sketcher(shingle_words: int):
 
 
 @lru_cache(maxsize=8)
-def decision_bounds(percent: int, miss: float) -> tuple[tuple[int, int, int], ...]:
-    """After n compared values: fewer than `low` matches drop a pair, `high` or more make its link certain.
+def least_matches(percent: int, miss: float) -> tuple[tuple[int, int], ...]:
+    """After n compared values, fewer than `low` matches drop a pair: (n, low) after every batch.
 
     Two signature bytes agree with probability q = J + (1 - J) / 256.  With a
     uniform prior, the posterior chance that q reaches the threshold after m
@@ -105,20 +106,16 @@ def decision_bounds(percent: int, miss: float) -> tuple[tuple[int, int, int], ..
     threshold.
     """
     q = percent / 100 + (1 - percent / 100) / 256
-    bounds = []
-    for n in range(BATCH, HASHES + 1, BATCH):
-        below = np.cumsum([comb(n + 1, k) * q**k * (1 - q)**(n + 1 - k) for k in range(n + 2)])
-        low = int(np.searchsorted(below, miss))
-        above = np.flatnonzero(1 - below[:n + 1] < CERTAIN)
-        bounds.append((n, low, int(above[0]) if len(above) else n + 1))
-    return tuple(bounds)
+    return tuple((n, int(np.searchsorted(np.cumsum(
+        [comb(n + 1, k) * q**k * (1 - q)**(n + 1 - k) for k in range(n + 2)]), miss)))
+        for n in range(BATCH, HASHES + 1, BATCH))
 
 
 def compare(left: np.ndarray, right: np.ndarray, percent: int, miss: float) -> tuple[np.ndarray, np.ndarray]:
-    """Which row pairs of two signature matrices survive, and their matches (all HASHES counted)."""
+    """Which row pairs of two signature matrices survive, and how many of their values match."""
     alive = np.arange(len(left))
     matches = np.zeros(len(left), np.int64)
-    for n, low, _ in decision_bounds(percent, miss):
+    for n, low in least_matches(percent, miss):
         part = slice(n - BATCH, n)
         matches[alive] += (left[alive, part] == right[alive, part]).sum(axis=1)
         alive = alive[matches[alive] >= low]
@@ -128,76 +125,75 @@ def compare(left: np.ndarray, right: np.ndarray, percent: int, miss: float) -> t
 
 
 def _prune(percent: int, miss: float):
+    """Pairs whose signatures leave a link possible."""
     def prune(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        certain = decision_bounds(percent, miss)[-1][2]
         for batch in batches:
             if batch.num_rows:
-                alive, matches = compare(byte_rows(batch.column("left"), HASHES),
-                                         byte_rows(batch.column("right"), HASHES), percent, miss)
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("a").take(pa.array(alive)), batch.column("b").take(pa.array(alive)),
-                     pa.array(matches >= certain)], ["a", "b", "certain"])
+                alive = pa.array(compare(byte_rows(batch.column("left"), HASHES),
+                                         byte_rows(batch.column("right"), HASHES), percent, miss)[0])
+                yield pa.RecordBatch.from_arrays([batch.column("a").take(alive), batch.column("b").take(alive)], ["a", "b"])
     return prune
 
 
-def _search_blocks(percent: int, miss: float):
-    """Survivors among the pairs of a bucket's two blocks that lie in different components."""
+def _sets(column: pa.Array | pa.ChunkedArray, shingle_words: int) -> Iterator[np.ndarray]:
+    """The distinct shingles of every text."""
+    for words in word_groups(column):
+        values, bounds = shingles(words, shingle_words)
+        for row in range(words.rows):
+            yield np.unique(values[bounds[row]:bounds[row + 1]])
+
+
+def linked(left: np.ndarray, right: np.ndarray, percent: int) -> bool:
+    """Whether two sets of distinct shingles reach the threshold."""
+    if 100 * min(len(left), len(right)) < percent * max(len(left), len(right)):
+        return False
+    common = len(np.intersect1d(left, right, assume_unique=True))
+    return 100 * common >= percent * (len(left) + len(right) - common)
+
+
+def _confirm(shingle_words: int, percent: int):
+    """Pairs whose full shingle sets reach the threshold."""
+    def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sets = zip(_sets(batch.column("left"), shingle_words), _sets(batch.column("right"), shingle_words), strict=True)
+            yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b")], ["a", "b"]).filter(
+                pa.array([linked(x, y, percent) for x, y in sets], pa.bool_()))
+    return confirm
+
+
+def _join_parts(shingle_words: int, percent: int, miss: float):
+    """Confirmed links between the parts of a bucket, among the pairs of two of its blocks."""
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        certain = decision_bounds(percent, miss)[-1][2]
         for group in sorted_groups(batches, ["key", "low", "high"]):
-            classes, parts = group.column("class").to_numpy(), group.column("part").to_numpy()
+            classes, parts = group.column("class").to_numpy(), group.column("part").to_numpy().copy()
             block = group.column("block").to_numpy()
-            signatures = byte_rows(group.column("signature"), HASHES)
             low, high = group.column("low")[0].as_py(), group.column("high")[0].as_py()
-            a_side, b_side = np.flatnonzero(block == low), np.flatnonzero(block == high)
-            names, sizes = np.unique(parts[a_side], return_counts=True)
-            largest = names[np.argmax(sizes)]
-            found_a, found_b = [], []
-            for x in a_side:
-                other = b_side[parts[b_side] != parts[x]]
-                if low == high:  # each pair once; those with the largest component from the other member
-                    if parts[x] == largest:
-                        continue
-                    other = other[(parts[other] == largest) | (classes[other] > classes[x])]
+            if (parts == parts[0]).all():
+                continue
+            signatures = byte_rows(group.column("signature"), HASHES)
+            sets = list(_sets(group.column("text"), shingle_words))
+            rows, columns = np.flatnonzero(block == low), np.flatnonzero(block == high)
+            names, sizes = np.unique(parts[rows], return_counts=True)
+            largest = parts == names[np.argmax(sizes)]
+            found = []
+            for x in rows:
+                other = columns[parts[columns] != parts[x]]
+                if low == high:   # each pair once; those with the largest part from the other member
+                    other = other[:0] if largest[x] else other[largest[other] | (classes[other] > classes[x])]
                 if not len(other):
                     continue
                 alive, matches = compare(np.broadcast_to(signatures[x], (len(other), HASHES)), signatures[other],
                                          percent, miss)
-                if not len(alive):
-                    continue
-                # Of certain links to the same component the three strongest suffice; all others are kept.
-                order = np.lexsort((classes[other[alive]], -matches, parts[other[alive]]))
-                alive, matches = alive[order], matches[order]
-                part = parts[other[alive]]
-                first = np.searchsorted(part, part, side="left")
-                keep = alive[(matches < certain) | (np.arange(len(part)) - first < 3)]
-                found_a.append(np.full(len(keep), classes[x]))
-                found_b.append(classes[other[keep]])
-            if found_a:
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.concatenate(found_a)), pa.array(np.concatenate(found_b))], ["a", "b"])
+                for y in other[alive[np.argsort(-matches, kind="stable")]]:
+                    if parts[x] != parts[y] and linked(sets[x], sets[y], percent):
+                        found.append((classes[x], classes[y]))
+                        parts[parts == parts[y]] = parts[x]
+            if found:
+                a, b = np.array(found, np.int64).T
+                yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
     return search
 
 
-def _confirm(shingle_words: int, percent: int):
-    """Pairs whose full shingle sets reach the threshold."""
-    def sets(column: pa.Array) -> Iterator[np.ndarray]:
-        for words in word_groups(column):
-            values, bounds = shingles(words, shingle_words)
-            for row in range(words.rows):
-                yield np.unique(values[bounds[row]:bounds[row + 1]])
-
-    def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            linked = []
-            for left, right in zip(sets(batch.column("left")), sets(batch.column("right")), strict=True):
-                common = len(np.intersect1d(left, right, assume_unique=True))
-                linked.append(100 * common >= percent * (len(left) + len(right) - common))
-            yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b")], ["a", "b"]).filter(
-                pa.array(linked, pa.bool_()))
-    return confirm
-
-
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80, miss: float = 1e-5) -> DataFrame:
     """The near-duplicate group of every row of `docs` (columns doc_id, text; others are ignored).
 
@@ -216,58 +212,53 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
     sketches = scratch.write(texts.mapInArrow(_sketcher(shingle_words), SKETCH), "sketches")
     classes = scratch.write(sketches.where("class is not null")
                             .select("class", "bands", "signature").dropDuplicates(["class"]), "classes")
-    signatures = classes.select("class", "signature")
-    links = _candidate_links(classes.select("class", "bands"), signatures, scratch, percent, miss)
-    links = scratch.write(links, "candidates")
+    keys = classes.select("class", F.explode("bands").alias("key"))
+    shared = keys.groupBy("key").agg(F.count("*").alias("n"), F.min("class").alias("hub")).where("n > 1")
+    members = scratch.write(keys.join(shared, "key"), "members")
 
-    wanted = (sketches.join(links.select(F.col("a").alias("class")).union(links.select("b")).distinct(), "class")
+    # One text for each class that has candidates.
+    wanted = (sketches.join(members.select("class").distinct(), "class")
               .groupBy("class").agg(F.min(F.struct("doc_id", "text_key")).alias("row")).select("class", "row.*"))
-    bodies = scratch.write(
-        texts.alias("t").join(wanted.alias("w"), (F.col("t.text_key") == F.col("w.text_key"))
-                              & F.col("t.doc_id").eqNullSafe(F.col("w.doc_id")))
-        .select("w.class", "t.text").dropDuplicates(["class"]), "texts")
-    confirmed = (links.join(bodies.select(F.col("class").alias("a"), F.col("text").alias("left")), "a")
-                 .join(bodies.select(F.col("class").alias("b"), F.col("text").alias("right")), "b")
-                 .select("a", "b", "left", "right").mapInArrow(_confirm(shingle_words, percent), "a long, b long"))
-    parts = connected_components(confirmed, scratch)
-
-    grouped = (sketches.drop("bands", "signature")
-               .join(parts.withColumnRenamed("node", "class"), "class", "left")
-               .withColumn("group_key", F.coalesce("component", "class")))
-    first = (grouped.where("group_key is not null").groupBy("group_key").agg(F.min("doc_id").alias("first_id")))
-    component = F.when(F.col("group_key").isNull(), F.col("doc_id")).otherwise(F.col("first_id"))
-    return (grouped.join(first, "group_key", "left")
-            .select("doc_id", "text_key", "n_shingles", component.alias("component_id"),
-                    F.col("doc_id").eqNullSafe(component).alias("kept"), "group_key"))
+    bodies = (texts.alias("t").join(wanted.alias("w"), (F.col("t.text_key") == F.col("w.text_key"))
+                                    & F.col("t.doc_id").eqNullSafe(F.col("w.doc_id")))
+              .select("w.class", "t.text").dropDuplicates(["class"]))
+    bodies = scratch.write(bodies.join(classes.select("class", "signature"), "class"), "candidates")
 
+    def side(name: str, column: str) -> DataFrame:
+        return bodies.select(F.col("class").alias(name), F.col(column).alias("left" if name == "a" else "right"))
 
-def _candidate_links(classes: DataFrame, signatures: DataFrame, scratch: Scratch, percent: int,
-                     miss: float) -> DataFrame:
-    """Pairs of classes (a, b) that share a band and survive the comparison of their signatures."""
-    left = signatures.select(F.col("class").alias("a"), F.col("signature").alias("left"))
-    right = signatures.select(F.col("class").alias("b"), F.col("signature").alias("right"))
-    keys = classes.select("class", F.explode("bands").alias("key"))
-    shared = keys.groupBy("key").agg(F.count("*").alias("n"), F.min("class").alias("hub")).where("n > 1")
-    members = scratch.write(keys.join(shared, "key"), "members")
     hubs = scratch.write(
         members.where("class <> hub").select(F.col("hub").alias("a"), F.col("class").alias("b")).distinct()
-        .join(left, "a").join(right, "b").select("a", "b", "left", "right")
-        .mapInArrow(_prune(percent, miss), "a long, b long, certain boolean"), "hub-links")
-
-    # Buckets that certain links leave in several parts; those of two members are compared already.
-    parts = connected_components(hubs.where("certain").select("a", "b"), scratch).withColumnRenamed("node", "class")
+        .join(side("a", "signature"), "a").join(side("b", "signature"), "b").select("a", "b", "left", "right")
+        .mapInArrow(_prune(percent, miss), "a long, b long"), "hub-pairs")
+    confirmed = scratch.write(
+        hubs.join(side("a", "text"), "a").join(side("b", "text"), "b").select("a", "b", "left", "right")
+        .mapInArrow(_confirm(shingle_words, percent), "a long, b long"), "hub-links")
+
+    # Buckets that these links leave in several parts; those of two members are compared already.
+    parts = connected_components(confirmed, scratch).withColumnRenamed("node", "class")
     placed = (members.where("n > 2").join(parts, "class", "left")
               .select("key", "class", "n", F.coalesce("component", "class").alias("part")))
     divided = placed.groupBy("key").agg(F.min("part").alias("p"), F.max("part").alias("q")).where("p <> q").select("key")
     blocks = F.ceil(F.col("n") / BLOCK).cast("int")
-    rows = (placed.join(divided, "key").join(signatures, "class")
+    rows = (placed.join(divided, "key").join(bodies, "class")
             .withColumn("block", F.pmod(F.xxhash64("class"), blocks).cast("int"))
             .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
             .select("key", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
-                    "block", "class", "part", "signature"))
-    rest = (rows.repartition("key", "low", "high").sortWithinPartitions("key", "low", "high")
-            .mapInArrow(_search_blocks(percent, miss), "a long, b long"))
-    return hubs.select("a", "b").union(rest.select(F.least("a", "b"), F.greatest("a", "b"))).distinct()
+                    "block", "class", "part", "signature", "text"))
+    joining = scratch.write(
+        rows.repartition("key", "low", "high").sortWithinPartitions("key", "low", "high")
+        .mapInArrow(_join_parts(shingle_words, percent, miss), "a long, b long"), "part-links")
+    parts = connected_components(parts.select(F.col("class").alias("a"), F.col("component").alias("b")).union(joining), scratch)
+
+    grouped = (sketches.drop("bands", "signature")
+               .join(parts.withColumnRenamed("node", "class"), "class", "left")
+               .withColumn("group_key", F.coalesce("component", "class")))
+    first = (grouped.where("group_key is not null").groupBy("group_key").agg(F.min("doc_id").alias("first_id")))
+    component = F.when(F.col("group_key").isNull(), F.col("doc_id")).otherwise(F.col("first_id"))
+    return (grouped.join(first, "group_key", "left")
+            .select("doc_id", "text_key", "n_shingles", component.alias("component_id"),
+                    F.col("doc_id").eqNullSafe(component).alias("kept"), "group_key"))
 
 
 def one_per_group(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
