@@ -11,12 +11,28 @@ from __future__ import annotations
 import json
 import os
 import re
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 
 # Parts remembered per worker process, about 250 bytes each.
-REMEMBERED = 300_000
+REMEMBERED = 200_000
+# Characters of texts cut into parts at once; a part takes about ten times its own size.
+SLICE = 1_000_000
+
+
+def _slices(texts: list[str]) -> Iterator[list[str]]:
+    """The texts in runs of about SLICE characters."""
+    held, size = [], 0
+    for text in texts:
+        held.append(text)
+        size += len(text)
+        if size >= SLICE:
+            yield held
+            held, size = [], 0
+    if held:
+        yield held
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -87,6 +103,9 @@ class ByteLevelIds(_Remembering):
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text, as the library gives them for the whole text."""
+        return [ids for some in _slices(texts) for ids in self._encode(some)]
+
+    def _encode(self, texts: list[str]) -> list[bytes]:
         first, rest = [], []
         for text in texts:
             if self.special.search(text):     # such a text is cut at its special tokens first
@@ -123,7 +142,7 @@ class PieceCounts(_Remembering):
         return self.WORD_END.split(text) if text[0] == " " or "  " in text else text.split(" ")
 
     def count(self, texts: list[str]) -> list[int]:
-        return [sum(values) for values in self.values_of([self._cut(text) for text in texts])]
+        return [sum(values) for some in _slices(texts) for values in self.values_of([self._cut(text) for text in some])]
 
 
 @lru_cache(maxsize=2)

@@ -21,7 +21,7 @@ WHITESPACE = bytes([0x20, *range(0x09, 0x0E)])
 NOT_ALPHANUMERIC = bytes(b for b in range(128) if not chr(b).isalnum())
 
 # Text bytes handled at once; a longer text is handled alone.
-GROUP_BYTES = 2_000_000
+GROUP_BYTES = 500_000
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 2**64))
