@@ -15,8 +15,9 @@ import datetime as dt
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-ISO_TIME = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?$"
-_HAS_OFFSET = r"(Z|[+-]\d{2}:\d{2})$"
+# Offsets run to 23:59; \z, unlike $, refuses a final line break.
+ISO_TIME = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]([01]\d|2[0-3]):[0-5]\d)?\z"
+_OFFSET = r"([+-])(\d{2}):(\d{2})\z"
 
 
 def as_timestamp(value) -> Column:
@@ -33,8 +34,14 @@ def as_timestamp(value) -> Column:
 def parse_iso(text: Column) -> Column:
     """The instant named by well-formed ISO text, else NULL."""
     shaped = F.coalesce(text.rlike(ISO_TIME), F.lit(False))
-    zoned = F.when(text.rlike(_HAS_OFFSET), text).otherwise(F.concat(text, F.lit("Z")))
-    return F.when(shaped, zoned.try_cast("timestamp"))
+    # The wall clock is read as UTC and the offset taken off by arithmetic, as
+    # timestamp casts refuse offsets beyond 18 hours.
+    clock = F.regexp_replace(text, r"(Z|[+-]\d{2}:\d{2})\z", "")
+    hours, minutes = (F.regexp_extract(text, _OFFSET, i).try_cast("bigint") for i in (2, 3))
+    east = F.when(F.regexp_extract(text, _OFFSET, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
+    offset = F.coalesce(east * (hours * 60 + minutes), F.lit(0)) * F.lit(60_000_000)
+    utc = F.concat(clock, F.lit("Z")).try_cast("timestamp")
+    return F.when(shaped, F.timestamp_micros(F.unix_micros(utc) - offset))
 
 
 def date_as_written(text: Column) -> Column:

@@ -72,8 +72,15 @@ def is_object(text: Column, parsed: Column) -> Column:
 
 
 def is_array_text(text: Column) -> Column:
-    """True when the text, outside JSON white space, is bracketed like an array."""
-    return F.coalesce(_outer(text, "[", "]"), F.lit(False))
+    """True when the text can only be one JSON array, and not several values in a row.
+
+    The reader stops after the first complete array.  Text with a closing
+    bracket before its last one must therefore also parse as the only element
+    of an array and as the only field of an object.
+    """
+    as_field = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}"))).isNotNull()
+    single = F.when(text.rlike(r"\][\s\S]*\]"), _single_value(text) & as_field).otherwise(F.lit(True))
+    return F.coalesce(_outer(text, "[", "]") & single, F.lit(False))
 
 
 def kind(value: Column) -> Column:

@@ -6,8 +6,9 @@ an exact decimal expansion would: 0.03125 (exactly 1/32) is a true tie and
 goes to even, 0.0312; 1/160 is stored slightly above 0.00625 and so rounds
 up to 0.0063.
 
-The method: with t = 10**places, p = x * t is the double nearest to the
-exact product.  When p sits exactly on a half, the exact product may lie a
+The method works on the fractional part x, which a double holds exactly, so
+large values round as well as small ones.  With t = 10**places, p = x * t is
+the double nearest to the exact product.  When p sits exactly on a half, the exact product may lie a
 little above or below it; Dekker's exact product (1971) recovers the error
 e = x * t - p without rounding, and its sign decides the direction.  Only
 e == 0 is a true tie, which `rint` settles to even.
@@ -22,27 +23,31 @@ from adtally.schemas import REVENUE
 
 # 2**27 + 1: splits a double into two halves whose products with t are exact.
 _SPLITTER = 134217729.0
-# Beyond 2**52 every double is an integer, so p carries no fraction to round.
+# Beyond 2**52 every double is an integer and has no fraction to round.
 _EXACT_LIMIT = 4503599627370496.0
 
 
 def round_exact(x: Column, places: int) -> Column:
     """Round a double column to `places` decimals by its exact binary value."""
     t = float(10 ** places)
-    p = x * F.lit(t)
-    c = x * F.lit(_SPLITTER)
-    hi = c - (c - x)
-    err = (hi * F.lit(t) - p) + (x - hi) * F.lit(t)
+    part = x % F.lit(1.0)
+    p = part * F.lit(t)
+    c = part * F.lit(_SPLITTER)
+    hi = c - (c - part)
+    err = (hi * F.lit(t) - p) + (part - hi) * F.lit(t)
     nearest = F.rint(p)
     tie = F.abs(p - nearest) == F.lit(0.5)
-    whole = (
+    units = (
         F.when(tie & (err > 0), p + F.lit(0.5))
         .when(tie & (err < 0), p - F.lit(0.5))
         .otherwise(nearest)
     )
+    whole = x - part
     return (
         F.when(x.isNull(), F.lit(None).cast("double"))
-        .when(F.abs(p) < F.lit(_EXACT_LIMIT), whole / F.lit(t))
+        # As one exact integer of units where that fits a double, else as whole and fraction.
+        .when(F.abs(x) * F.lit(t) < F.lit(_EXACT_LIMIT), (whole * F.lit(t) + units) / F.lit(t))
+        .when(F.abs(x) < F.lit(_EXACT_LIMIT), whole + units / F.lit(t))
         .otherwise(x)
     )
 

@@ -171,13 +171,23 @@ def campaign_daily(spark: SparkSession, tables_dir: str, date_from=None, date_to
                    out_dir: str | None = None) -> DataFrame:
     """Rebuild the daily rollup from facts for the given days; returns the table read back.
 
-    Writes partitioned by event_date, replacing only the rebuilt days.
+    Writes partitioned by event_date, replacing only the rebuilt days.  A day
+    that no longer has facts is replaced by one row without a campaign, which
+    readers of the folder leave out as this function does.
     """
     out_dir = out_dir or new_run_dir(spark, "campaign-daily")
-    facts = reports.filter_dates(landed_events(spark, tables_dir), date_from, date_to)
-    (daily_from_facts(facts).hint("rebalance", "event_date").write.mode("overwrite")
+    daily = daily_from_facts(reports.filter_dates(landed_events(spark, tables_dir), date_from, date_to))
+    stored = reports.filter_dates(tables.read_rollup(spark, out_dir), date_from, date_to).select("event_date").distinct()
+    # At most one row per calendar day; read first, as the folder is written next.
+    days = [(r.event_date,) for r in stored.collect()]
+    if days:
+        emptied = spark.createDataFrame(days, "event_date date").join(daily.select("event_date").distinct(), "event_date", "left_anti")
+        daily = daily.unionByName(emptied.select("event_date", *(
+            F.lit(None if f.name == "campaign_id" else 0).cast(f.dataType).alias(f.name)
+            for f in daily.schema if f.name != "event_date")))
+    (daily.hint("rebalance", "event_date").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("event_date").parquet(out_dir))
-    return tables.read_rollup(spark, out_dir)
+    return tables.read_rollup(spark, out_dir).where(F.col("campaign_id").isNotNull())
 
 
 def _table_head(spark: SparkSession, table_root: str | None, name: str, source: str):
