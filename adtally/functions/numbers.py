@@ -20,8 +20,3 @@ def price_value(text: Column) -> Column:
     value = F.trim(text).try_cast("double")
     usable = is_numeric_text(text) & (F.abs(value) < F.lit(PRICE_LIMIT))
     return F.when(text.isNull() | (text == F.lit("")), F.lit(0.0)).when(usable, value)
-
-
-def price_is_bad(text: Column) -> Column:
-    """True when a price is present but not a finite number below the limit."""
-    return text.isNotNull() & (text != F.lit("")) & price_value(text).isNull()

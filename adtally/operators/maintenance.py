@@ -31,11 +31,6 @@ def retention_floor(as_of, keep_days: int) -> dt.date:
     return as_of - dt.timedelta(days=keep_days)
 
 
-def retained(df: DataFrame, as_of, keep_days: int) -> DataFrame:
-    """Rows whose event_date is later than as_of minus keep_days (later days included)."""
-    return df.where(F.col("event_date") > F.lit(retention_floor(as_of, keep_days)))
-
-
 def compaction_layout(facts: DataFrame, rows_per_file: int) -> DataFrame:
     """Facts arranged so each day is written as about count/rows_per_file files.
 
