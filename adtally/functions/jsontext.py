@@ -109,11 +109,12 @@ def number_as_written(raw: Column, name: str, value: Column) -> Column:
     """A numeric field's text exactly as it appears in the raw JSON.
 
     Parsed numbers print normalised (`1.50` as `1.5`), so the written text is
-    taken from the raw payload and kept only if it reads as the same number.
+    taken from the raw payload: the last place where the key has this number,
+    as the last of repeated keys counts.
     """
-    written = F.regexp_extract(raw, rf'"{name}"[ \t\n\r]*:[ \t\n\r]*({_JSON_NUMBER})', 1)
-    same = written.try_cast("double") == F.try_variant_get(value, "$", "double")
-    return F.when((written != F.lit("")) & same, written).otherwise(text_of(value))
+    written = F.regexp_extract_all(raw, F.lit(rf'"{name}"[ \t\n\r]*:[ \t\n\r]*({_JSON_NUMBER})'), F.lit(1))
+    number = F.try_variant_get(value, "$", "double")
+    return F.coalesce(F.try_element_at(F.filter(written, lambda w: w.try_cast("double") == number), F.lit(-1)), text_of(value))
 
 
 def field_text_as_written(raw: Column, value: Column, name: str) -> Column:

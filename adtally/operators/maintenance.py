@@ -32,19 +32,13 @@ def retention_floor(as_of, keep_days: int) -> dt.date:
 
 
 def compaction_layout(facts: DataFrame, rows_per_file: int) -> DataFrame:
-    """Facts arranged so each day is written as about count/rows_per_file files.
+    """Facts arranged so that each file holds about `rows_per_file` rows of a narrow range of days and campaigns.
 
-    Per-day row counts (one row per day) are joined back; adaptive execution
-    broadcasts them when their measured size is under the broadcast
-    threshold and otherwise runs a sort-merge join whose skewed days it
-    splits.  Each row then gets a bucket within its day, and the shuffle on
-    (day, bucket) gives every task a bounded slice even for the busiest day.
+    One range shuffle does it: a busy day is split by campaign, and a busy
+    campaign by event type and by the rows' places in the scan, which a
+    repeated task finds again.
     """
-    per_day = facts.groupBy("event_date").agg(
-        F.greatest(F.lit(1), F.ceil(F.count(F.lit(1)) / F.lit(rows_per_file))).cast("int").alias("_files"))
-    bucket = F.pmod(F.xxhash64(*[F.col(c) for c in FACT_COLUMNS]), F.col("_files"))
-    return (facts.join(per_day, "event_date")
-            .withColumn("_bucket", bucket)
-            .repartition("event_date", "_bucket")
-            .sortWithinPartitions("event_date", "campaign_id", "event_type")
-            .select(*FACT_COLUMNS))
+    files = max(1, -(-facts.count() // rows_per_file))
+    order = ("event_date", "campaign_id", "event_type", "_place")
+    return (facts.withColumn("_place", F.monotonically_increasing_id())
+            .repartitionByRange(files, *order).sortWithinPartitions(*order).select(*FACT_COLUMNS))

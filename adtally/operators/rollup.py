@@ -40,8 +40,9 @@ def merge_partials(rollup: DataFrame) -> DataFrame:
     return rollup.groupBy("event_date", "campaign_id").agg(*_measures_from_rollup()).select(*ROLLUP_COLUMNS)
 
 
-def totals_from_facts(facts: DataFrame, keys=("campaign_id",)) -> DataFrame:
-    return facts.groupBy(*keys).agg(*_measures_from_facts())
+def totals_from_facts(facts: DataFrame, keys=("campaign_id",), more=()) -> DataFrame:
+    """The five measures, and any further aggregates, per key."""
+    return facts.groupBy(*keys).agg(*_measures_from_facts(), *more)
 
 
 def totals_from_rollup(rollup: DataFrame, keys=("campaign_id",)) -> DataFrame:

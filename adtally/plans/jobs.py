@@ -14,9 +14,9 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adtally.operators import intake, landing, maintenance, quality
+from adtally.operators import intake, landing, maintenance, quality, replay
 from adtally.operators.rollup import daily_from_facts, merge_partials
-from adtally.plans import reports
+from adtally.plans import insights, reports
 from adtally.plans.landing import LandingTables, land
 from adtally.session import configure, new_run_dir
 from adtally.sources import tables, versions
@@ -138,6 +138,14 @@ def land_events_batch(spark: SparkSession, tables_dir: str, ingest_time=DEFAULT_
     return tables.read_facts(spark, land_messages(spark, tables_dir, ingest_time).facts)
 
 
+def land_events_batch_rerun(spark: SparkSession, tables_dir: str, ingest_time=DEFAULT_INGEST_TIME) -> DataFrame:
+    """Land all messages twice under one load id, as a retried run does; returns the facts, each once."""
+    out = LandingTables(new_run_dir(spark, "land-again"))
+    for _ in range(2):
+        land(messages(spark, tables_dir), out, ingest_time, load_id="retried")
+    return tables.read_facts(spark, out.facts)
+
+
 def rejected_events(spark: SparkSession, tables_dir: str, ingest_time=DEFAULT_INGEST_TIME) -> DataFrame:
     """Land all messages; returns the quarantine table read back."""
     return tables.read_rejects(spark, land_messages(spark, tables_dir, ingest_time).rejects)
@@ -160,6 +168,19 @@ def late_arrival_counts(spark: SparkSession, tables_dir: str, ingest_time=DEFAUL
     return quality.late_arrival_counts(landing.classify(messages(spark, tables_dir), ingest_time))
 
 
+def late_restatements(spark: SparkSession, tables_dir: str, ingest_time=DEFAULT_INGEST_TIME) -> DataFrame:
+    """Past campaign days that late events changed, with each total before and after."""
+    return insights.late_restatements(messages(spark, tables_dir), ingest_time)
+
+
+def publish_keyed(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Publish all facts again as keyed messages in time order; returns the topic read back."""
+    topic_dir = f"{out_dir or new_run_dir(spark, 'replay')}/topic"
+    replay.publish(replay.keyed_messages(landed_events(spark, tables_dir)), topic_dir)
+    return (spark.read.schema(replay.REPLAYED).parquet(topic_dir)
+            .select("msg_key", "key_position", "topic_partition", "payload"))
+
+
 # --- facts and rollup -------------------------------------------------------
 
 def event_count(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -298,3 +319,23 @@ def campaign_kpis_nullable(spark: SparkSession, tables_dir: str, date_from=DEFAU
                            date_to=DEFAULT_SPAN[1]) -> DataFrame:
     """The documented SQL variant of the KPI report over the rollup."""
     return reports.campaign_kpis_nullable(rollup_partials(spark, tables_dir), date_from, date_to)
+
+
+def campaign_report_filtered(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The public KPI report of one campaign over one week."""
+    return campaign_report(spark, tables_dir, "cmp_q7h2k9", "2026-03-14", "2026-03-20")
+
+
+def reach_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Users per campaign by how often they saw it."""
+    return insights.reach_frequency(landed_events(spark, tables_dir))
+
+
+def delivery_breakdown(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Spend and results of each campaign by line item, creative, publisher, placement, device and country."""
+    return insights.delivery_breakdown(landed_events(spark, tables_dir))
+
+
+def conversion_attribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Conversions and their value per creative of the last click before them."""
+    return insights.conversion_attribution(landed_events(spark, tables_dir))

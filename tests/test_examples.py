@@ -4,18 +4,19 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import random
 
 import pytest
-from pyspark.sql import functions as F
 
 from adtally.operators import landing
 from adtally.plans import reports
 from adtally.plans.landing import LandingTables, land
 from adtally.schemas import FACT_COLUMNS, MESSAGES
 from adtally.sources import tables
+from tests import bruteforce
 
-INGEST = "2026-06-02T00:00:00Z"
-BASE = {"event_type": "impression", "campaign_id": "cmp_1", "timestamp": "2026-06-01T10:00:00Z"}
+INGEST = "2026-05-19T03:00:00Z"
+BASE = {"event_type": "impression", "campaign_id": "spring-shoes", "timestamp": "2026-05-17T06:45:12Z"}
 
 
 def messages(spark, payloads):
@@ -34,19 +35,15 @@ def one(spark, **changes):
     return facts[0] if facts else rejects[0]
 
 
-def test_impression_flags_and_date(spark):
-    row = one(spark)
-    assert (row.is_impression, row.is_click, row.is_win, row.is_conversion) == (1, 0, 0, 0)
-    assert row.event_date == dt.date(2026, 6, 1) and row.revenue_usd == 0.0
+@pytest.mark.parametrize("kind", ["impression", "click", "win", "conversion", "video_start", "video_complete"])
+def test_each_type_sets_its_own_flag_and_only_wins_book_revenue(spark, kind):
+    row = one(spark, event_type=kind, clearing_price_cpm=7.25)
+    flags = {name: row[f"is_{name}"] for name in ("impression", "click", "win", "conversion")}
+    assert flags == {name: int(name == kind) for name in flags}
+    assert row.revenue_usd == (0.00725 if kind == "win" else 0.0) and row.clearing_price_cpm == 7.25
 
 
-def test_win_books_revenue_click_does_not(spark):
-    assert one(spark, event_type="win", clearing_price_cpm=4.0).revenue_usd == 0.004
-    click = one(spark, event_type="click", clearing_price_cpm=4.0)
-    assert click.is_click == 1 and click.revenue_usd == 0.0 and click.clearing_price_cpm == 4.0
-
-
-@pytest.mark.parametrize("etype", ["banana", "CLICK", "win ", None])
+@pytest.mark.parametrize("etype", ["purchase", "Win", " click", None])
 def test_unknown_type_rejected(spark, etype):
     assert one(spark, event_type=etype) == "unknown_event_type"
 
@@ -59,10 +56,11 @@ def test_missing_campaign_rejected_blank_kept(spark):
     assert [f.campaign_id for f in facts] == [" "]
 
 
-def test_time_without_offset_is_utc_and_date_is_as_written(spark):
-    assert one(spark, timestamp="2026-06-01T10:00:00").event_time == dt.datetime(2026, 6, 1, 10, 0)
-    late = one(spark, timestamp="2026-06-01T23:30:00-05:00")
-    assert late.event_date == dt.date(2026, 6, 1) and late.event_time == dt.datetime(2026, 6, 2, 4, 30)
+def test_times_are_stored_in_utc_and_dated_as_written(spark):
+    for text, instant in [("2026-05-17T06:45:12", (17, 6, 45, 12)), ("2026-05-17T01:15:00+09:00", (16, 16, 15)),
+                          ("2026-05-17T21:30:00-03:30", (18, 1, 0))]:
+        row = one(spark, timestamp=text)
+        assert row.event_time == dt.datetime(2026, 5, *instant) and row.event_date == dt.date(2026, 5, 17)
 
 
 # Made-up malformed times for the test.
@@ -75,17 +73,16 @@ def test_bad_times_rejected(spark, ts):
 def test_missing_time_defaults_to_ingest(spark, ts):
     event = {**BASE, "timestamp": ts} if ts != "absent" else {k: v for k, v in BASE.items() if k != "timestamp"}
     row = landed(spark, [event])[0][0]
-    assert row.event_time == dt.datetime(2026, 6, 2) and row.event_date == dt.date(2026, 6, 2)
+    assert row.event_time == dt.datetime(2026, 5, 19, 3) and row.event_date == dt.date(2026, 5, 19)
 
 
-def test_prices(spark):
-    assert one(spark, bid_price_cpm="4.0").bid_price_cpm == 4.0
-    assert one(spark, bid_price_cpm="").bid_price_cpm == 0.0
-    assert one(spark, bid_price_cpm="abc") == "bad_number"
-    assert one(spark, bid_price_cpm=1e308) == "bad_number"
-    assert one(spark, event_type="win", clearing_price_cpm="4.0").revenue_usd == 0.004
-    assert one(spark, event_type="win", clearing_price_cpm=-2.0).revenue_usd == -0.002
-    assert one(spark, event_type="win").revenue_usd == 0.0
+@pytest.mark.parametrize("given, stored", [("2.75", 2.75), ("", 0.0), (None, 0.0), (-3.5, -3.5), ("cheap", None), (1e15, None)])
+def test_prices_are_numbers_or_rejected(spark, given, stored):
+    got = one(spark, event_type="win", clearing_price_cpm=given)
+    if stored is None:
+        assert got == "bad_number"
+    else:
+        assert (got.clearing_price_cpm, got.revenue_usd) == (stored, stored / 1000)
 
 
 # Made-up corrupted payloads for the test.
@@ -127,45 +124,25 @@ def _report_from(spark, payloads, **filters):
     return reports.campaign_report_from_facts(facts, **filters).collect()
 
 
-def test_kpis(spark):
-    events = [BASE] * 4 + [{**BASE, "event_type": "click"}, {**BASE, "event_type": "conversion"},
-                           {**BASE, "event_type": "win", "clearing_price_cpm": 4.0}]
-    (r,) = _report_from(spark, events)
-    assert (r.impressions, r.clicks, r.wins, r.conversions) == (4, 1, 1, 1)
-    assert (r.spend_usd, r.ctr, r.cvr, r.cpc_usd, r.cpa_usd, r.win_rate) == (0.004, 0.25, 1.0, 0.004, 0.004, 0.25)
-
-
-def test_group_and_filter(spark):
-    events = [BASE, {**BASE, "campaign_id": "cmp_2"}, {**BASE, "campaign_id": "cmp_2", "event_type": "click"}]
-    assert [r.campaign_id for r in _report_from(spark, events)] == ["cmp_1", "cmp_2"]
-    only = _report_from(spark, events, campaign_id="cmp_2")
-    assert len(only) == 1 and only[0].clicks == 1
-    assert len(_report_from(spark, events, campaign_id="")) == 2
-
-
-def test_zero_denominators(spark):
-    (r,) = _report_from(spark, [BASE])
-    assert r.ctr == 0.0 and r.cpc_usd == 0.0
-
-
-def test_date_bounds(spark):
-    assert _report_from(spark, [BASE], date_from="2099-01-01") == []
-    assert len(_report_from(spark, [BASE], date_from="2026-06-01", date_to="2026-06-01")) == 1
-    assert _report_from(spark, [BASE], date_from="2026-06-02", date_to="2026-06-01") == []
-
-
-def test_video_only_campaign_reports_zeros(spark):
-    (r,) = _report_from(spark, [{**BASE, "event_type": "video_start"}])
-    assert (r.impressions, r.clicks, r.wins, r.conversions, r.spend_usd) == (0, 0, 0, 0, 0.0)
-
-
-def test_documented_example_ratios(spark):
-    totals = spark.createDataFrame(
-        [("cmp_x", 431, 211, 268, 111, "0.9818")],
-        "campaign_id string, impressions bigint, clicks bigint, wins bigint, conversions bigint, spend_usd string",
-    ).withColumn("spend_usd", F.col("spend_usd").cast("decimal(28,6)"))
-    (r,) = reports.with_kpis(totals).collect()
-    assert (r.ctr, r.cvr, r.cpc_usd, r.cpa_usd, r.win_rate) == (0.4896, 0.5261, 0.0047, 0.0088, 0.6218)
+def _mixed_events(seed=11, n=240):
+    """Made-up events of three campaigns over five days."""
+    rng = random.Random(seed)
+    return [{"campaign_id": rng.choice(["alpha", "beta", "video only"]), "event_id": f"e{i}",
+             "event_type": rng.choice(["impression"] * 6 + ["click", "click", "win", "conversion"]),
+             "timestamp": f"2026-05-{rng.randint(11, 15)}T12:00:00Z", "clearing_price_cpm": rng.randint(1, 9999) / 1000}
+            for i in range(n)]
+
+
+@pytest.mark.parametrize("filters", [{}, {"campaign_id": "beta"}, {"campaign_id": ""}, {"date_from": "2026-05-13"},
+                                     {"date_to": "2026-05-12"}, {"date_from": "2026-05-12", "date_to": "2026-05-14"},
+                                     {"date_from": "2026-05-14", "date_to": "2026-05-12"}, {"campaign_id": "gamma"}])
+def test_report_equals_plain_python_under_any_filter(spark, filters):
+    events = [e if e["campaign_id"] != "video only" else {**e, "event_type": "video_start"} for e in _mixed_events()]
+    ingest = dt.datetime.fromisoformat(INGEST.replace("Z", "+00:00"))
+    facts = [bruteforce.land(json.dumps(e), ingest)[0] for e in events]
+    kept = [f for f in facts if filters.get("campaign_id") in (None, "", f["campaign_id"])
+            and filters.get("date_from", "") <= str(f["event_date"]) <= filters.get("date_to", "9999")]
+    assert [tuple(r) for r in _report_from(spark, events, **filters)] == bruteforce.report(kept)
 
 
 def test_byte_order_of_campaigns(spark):

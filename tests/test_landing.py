@@ -120,3 +120,20 @@ def test_time_status_matches_plain_python(spark):
     got = {r.message_id: (r.time_status, r.event_time, r.event_date)
            for r in jobs.normalize_time(spark, folder, INGEST.isoformat()).collect()}
     assert got == expected
+
+
+def test_messages_to_report_equals_plain_python(spark):
+    facts = [bruteforce.land(r.payload, INGEST)[0] for r in jobs.messages(spark, data_dir("odd")).collect()]
+    got = [tuple(r) for r in jobs.messages_to_report(spark, data_dir("odd")).collect()]
+    assert got == bruteforce.report([f for f in facts if f])
+
+
+def test_report_over_deduplicated_facts_equals_plain_python(spark):
+    rows = [r.asDict() for r in jobs.landed_events(spark, data_dir("sf0.01")).collect()]
+    single = {r["event_id"] or i: r for i, r in enumerate(rows)}
+    assert [tuple(r) for r in jobs.campaign_report_dedup(spark, data_dir("sf0.01")).collect()] == bruteforce.report(single.values())
+
+
+def test_a_retried_load_lands_once(spark):
+    once = jobs.land_events_batch(spark, data_dir("sf0.001"))
+    assert Counter(jobs.land_events_batch_rerun(spark, data_dir("sf0.001")).collect()) == Counter(once.collect())
