@@ -3,13 +3,17 @@
 A text is its words, lower-cased in A-Z, and one end.  A word is coded byte by
 byte, ending with a space; the end is coded as a line feed in place of a word.
 Every byte is eight binary decisions, and each decision's estimates after the
-last 0, 1, ... DEPTH bytes of the word are mixed with the weights of the
-context tree, where every node halves its trust between its own
-Krichevsky-Trofimov estimate and its longer contexts.
-
-Words repeat, so the corpus is first counted into a vocabulary; the tree is
-summed from the vocabulary and each distinct word is coded once.  The most
-frequent words are sent to all tasks; the others meet their documents in a join.
+last 0, 1, ... DEPTH bytes are mixed with the weights of the context tree,
+where every node halves its trust between its own Krichevsky-Trofimov estimate
+and its longer contexts.
+
+The first two bytes of a word, its opening, are coded after the end of the word
+before, which tells much about language and style.  The other bytes are coded
+after the word's own beginning alone, so that they cost the same wherever the
+word stands.  The corpus is therefore first counted into a vocabulary and a
+table of openings; the tree is summed from both, and each distinct word is coded
+once.  The most frequent words and openings are sent to all tasks.  Other words
+meet their documents in a join, and other openings are coded where they occur.
 """
 
 from __future__ import annotations
@@ -26,9 +30,11 @@ from adtally.llm.storage import Scratch
 from adtally.llm.words import Words, word_groups
 
 DEPTH = 5
+OPENING = 2               # bytes of a word that are coded after the word before
+TAIL = 4                  # bytes of the word before that an opening is counted with
 SPACE, LINE_FEED = 0x20, 0x0A
-TREE_ROWS = 400_000       # (context, next byte) pairs that the tree may hold; rarer contexts stay leaves
-FREQUENT = 1 << 18        # words whose scores are sent to all tasks, about 6 MB
+TREE_ROWS = 1_000_000     # (context, next byte) pairs that the tree may hold; rarer contexts stay leaves
+FREQUENT = 1 << 18        # words, and openings, whose scores are sent to all tasks, about 10 MB
 END = -1                  # the end's key in the vocabulary; words have other hashes
 
 _LOWER = np.arange(256, dtype=np.uint8)
@@ -49,8 +55,34 @@ def _hashes(words: Words) -> np.ndarray:
     return np.where(keys == END, np.int64(0), keys)
 
 
+def _openings(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """The opening of every word and end with the bytes before it, in one number, and the row it belongs to."""
+    def byte(at: np.ndarray) -> np.ndarray:
+        return _LOWER[words.data[np.clip(at, 0, len(words.data) - 1)]].astype(np.int64)
+
+    sizes, counts = words.ends - words.starts, np.diff(words.bounds)
+    tails = np.full(len(sizes) + 1, LINE_FEED, np.int64)      # of the word before each word, and of the last one
+    tails[1:] = sum(np.where(sizes > back, byte(words.ends - 1 - back), 0) << (8 * back) for back in range(TAIL))
+    last = np.where(counts > 0, tails[words.bounds[1:]], LINE_FEED)
+    before = tails[:-1].copy()
+    before[words.bounds[:-1][counts > 0]] = LINE_FEED         # a text begins like a line
+    second = np.where(sizes > 1, byte(words.starts + 1), SPACE)
+    rows = np.arange(words.rows)
+    return (np.concatenate([(before << 16) | (byte(words.starts) << 8) | second, (last << 16) | (LINE_FEED << 8)]),
+            np.concatenate([np.repeat(rows, counts), rows]))
+
+
+def _opening_bytes(openings: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Coded bytes of the openings, the opening each belongs to, and the DEPTH bytes before it; an end has one byte."""
+    first, second = (openings >> 8) & 255, openings & 255
+    context = ((openings >> 16) << 8) | SPACE
+    two = np.flatnonzero(first != LINE_FEED)
+    return (np.concatenate([first, second[two]]), np.concatenate([np.arange(len(openings)), two]),
+            np.concatenate([context, (context[two] << 8) | first[two]]) & ((1 << (8 * DEPTH)) - 1))
+
+
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Distinct words of each group of texts with their counts in training texts."""
+    """Distinct words and openings of each group of texts with their counts in training texts."""
     for batch in batches:
         training = batch.column("training").to_numpy(zero_copy_only=False).astype(bool)
         for words in word_groups(batch.column("text")):
@@ -62,13 +94,18 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             place = np.arange(ends[-1] if len(ends) else 0) + np.repeat(words.starts[first] - (ends - sizes), sizes)
             spelled = pa.Array.from_buffers(pa.binary(), len(names), [
                 None, pa.py_buffer(np.append(0, ends).astype(np.int32)), pa.py_buffer(_LOWER[words.data[place]])])
+            openings, row = _openings(words)
+            openings, inverse = np.unique(openings[learn[row]], return_inverse=True)
+            kinds = np.repeat([False, True], [len(names) + 1, len(openings)])
             yield pa.RecordBatch.from_arrays(
-                [pa.concat_arrays([pa.array(names), pa.array([END])]), pa.concat_arrays([spelled, pa.array([b""])]),
-                 pa.array(np.append(counts, learn.sum()).astype(np.int64))], ["key", "word", "c"])
+                [pa.array(kinds), pa.array(np.concatenate([names, [END], openings])),
+                 pa.concat_arrays([spelled, pa.array([b""] * (1 + len(openings)), pa.binary())]),
+                 pa.array(np.concatenate([counts, [learn.sum()], np.bincount(inverse, minlength=len(openings))]).astype(np.int64))],
+                ["opening", "key", "word", "c"])
 
 
 def _coded(words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """All coded bytes of the words, the word each belongs to, and the DEPTH bytes before it (latest lowest)."""
+    """Coded bytes of the words after their openings, the word each belongs to, and the DEPTH bytes before it (latest lowest)."""
     _, offsets, data = words.buffers()
     offsets = np.frombuffer(offsets, np.int32)[words.offset:words.offset + len(words) + 1].astype(np.int64)
     data = np.frombuffer(data, np.uint8)[offsets[0]:offsets[-1]] if data is not None else np.zeros(0, np.uint8)
@@ -79,14 +116,15 @@ def _coded(words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     last = starts + sizes
     inside = np.ones(len(coded), bool)
     inside[last] = False
-    coded[inside], coded[last] = data, np.where(sizes > 0, SPACE, LINE_FEED)
+    coded[inside], coded[last] = data, SPACE
     context, place = np.zeros(len(coded), np.int64), np.arange(len(coded)) - starts[owner]
     for back in range(1, DEPTH + 1):
         byte = np.zeros(len(coded), np.int64)
         byte[back:] = coded[:-back]
         byte = np.where(place >= back, byte, np.where(place == back - 1, SPACE, 0))   # a word follows a space
         context |= byte << (8 * (back - 1))
-    return coded, owner, context
+    later = place >= OPENING
+    return coded[later], owner[later], context[later]
 
 
 def _node_key(depth: int, context: np.ndarray, low: np.ndarray) -> np.ndarray:
@@ -96,8 +134,12 @@ def _node_key(depth: int, context: np.ndarray, low: np.ndarray) -> np.ndarray:
 
 def _count_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
+        count = batch.column("c").to_numpy()
+        opening = np.flatnonzero(batch.column("opening").to_numpy(zero_copy_only=False))
         coded, owner, context = _coded(batch.column("word"))
-        weight = batch.column("c").to_numpy()[owner]
+        first, place, before = _opening_bytes(batch.column("key").to_numpy()[opening])
+        coded, context = np.concatenate([coded, first]), np.concatenate([context, before])
+        weight = count[np.concatenate([owner, opening[place]])]
         keys, inverse = np.unique(_node_key(DEPTH, context, coded), return_inverse=True)
         counts = np.bincount(inverse, weights=weight, minlength=len(keys))
         context, coded = (keys >> 8) & ((1 << (8 * DEPTH)) - 1), keys & 255
@@ -174,6 +216,12 @@ def byte_scores(tree: Tree, context: np.ndarray, byte: np.ndarray) -> np.ndarray
     return total
 
 
+def opening_scores(tree: Tree, openings: np.ndarray) -> np.ndarray:
+    """log10 probability of each opening after the bytes before it."""
+    coded, owner, context = _opening_bytes(openings)
+    return np.bincount(owner, weights=byte_scores(tree, context, coded), minlength=len(openings))
+
+
 def _score_words(tree: Tree):
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -186,9 +234,20 @@ def _score_words(tree: Tree):
     return score
 
 
-def _score_texts(frequent: tuple[np.ndarray, np.ndarray, np.ndarray], base: np.ndarray):
-    """Sums over the frequent words of each text, and its other words with their counts."""
+def _score_texts(tree: Tree, frequent: tuple[np.ndarray, np.ndarray, np.ndarray], base: np.ndarray,
+                 openings: tuple[np.ndarray, np.ndarray]):
+    """Sums over the openings and the frequent words of each text, and its other words."""
     names, scores, seen = frequent
+    known_openings, opening_values = openings
+
+    def opened(words: Words) -> np.ndarray:
+        keys, row = _openings(words)
+        distinct, inverse = np.unique(keys, return_inverse=True)
+        at = np.minimum(np.searchsorted(known_openings, distinct), len(known_openings) - 1)
+        values = opening_values[at]
+        other = np.flatnonzero(known_openings[at] != distinct)
+        values[other] = opening_scores(tree, distinct[other])
+        return np.bincount(row, weights=values[inverse], minlength=words.rows)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -206,7 +265,7 @@ def _score_texts(frequent: tuple[np.ndarray, np.ndarray, np.ndarray], base: np.n
                 bounds = np.append(0, np.cumsum(np.bincount(row[rest], minlength=words.rows))).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
                     [own.column("doc_id"), pa.array(sizes + 1), pa.array(sums[0].astype(np.int64)), pa.array(sums[1]),
-                     pa.array(sums[2]), pa.ListArray.from_arrays(pa.array(bounds), pa.array(keys[rest]))],
+                     pa.array(sums[2] + opened(words)), pa.ListArray.from_arrays(pa.array(bounds), pa.array(keys[rest]))],
                     ["doc_id", "n_tokens", "n_known", "base_score", "score", "rest"])
     return score
 
@@ -224,14 +283,15 @@ def score_documents(docs: DataFrame, training: Column) -> DataFrame:
     scratch = Scratch(spark, "language-model")
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text",
                         F.coalesce(training, F.lit(False)).alias("training"))
-    vocabulary = scratch.write(
-        texts.select("text", "training").mapInArrow(_count_words, "key long, word binary, c long")
-        .groupBy("key").agg(F.min("word").alias("word"), F.sum("c").alias("c")), "vocabulary")
+    counted = scratch.write(
+        texts.select("text", "training").mapInArrow(_count_words, "opening boolean, key long, word binary, c long")
+        .groupBy("opening", "key").agg(F.min("word").alias("word"), F.sum("c").alias("c")), "vocabulary")
+    vocabulary = counted.where("not opening")
     total = vocabulary.agg(F.coalesce(F.sum("c"), F.lit(0)), F.count_if(F.col("c") > 0)).first()
     train_tokens, distinct = total[0], total[1]
 
     contexts = scratch.write(
-        vocabulary.where("c > 0").select("word", "c").mapInArrow(_count_contexts, "key long, n long")
+        counted.where("c > 0").mapInArrow(_count_contexts, "key long, n long")
         .groupBy("key").agg(F.sum("n").alias("n")), "contexts")
     totals = contexts.groupBy(F.shiftright("key", 8).alias("context")).agg(F.sum("n").alias("total"), F.count("*").alias("bytes"))
     by_size = totals.groupBy(F.floor(F.log2("total")).alias("level")).agg(F.sum("bytes").alias("bytes")).orderBy(F.desc("level"))
@@ -248,7 +308,7 @@ def score_documents(docs: DataFrame, training: Column) -> DataFrame:
     scored = scratch.write(vocabulary.select("key", "word", "c").mapInArrow(
         _score_words(tree), "key long, c long, score double"), "words")
     floor = float(np.log10(train_tokens + distinct + 1))
-    end = scored.where(F.col("key") == END).first() or {"c": 0, "score": 0.0}
+    end = scored.where(F.col("key") == END).first() or {"c": 0}
     top = scored.orderBy(F.desc("c"), "key").limit(FREQUENT).toArrow()
     names = top.column("key").to_numpy()
     order = np.argsort(names)
@@ -257,9 +317,13 @@ def score_documents(docs: DataFrame, training: Column) -> DataFrame:
     if not len(names):
         frequent = (np.array([END]), np.zeros(1), np.zeros(1))
         counts = np.zeros(1, np.int64)
+    openings = np.sort(counted.where("opening").orderBy(F.desc("c"), "key").limit(FREQUENT).select("key").toArrow()
+                       .column("key").to_numpy())
+    if not len(openings):
+        openings = np.array([LINE_FEED << 16 | LINE_FEED << 8])    # the end of an empty text
     rows = scratch.write(
         texts.select("doc_id", "text").mapInArrow(
-            _score_texts(frequent, np.log10(counts + 1.0) - floor),
+            _score_texts(tree, frequent, np.log10(counts + 1.0) - floor, (openings, opening_scores(tree, openings))),
             "doc_id long, n_tokens long, n_known long, base_score double, score double, rest array<long>")
         .withColumn("row", F.monotonically_increasing_id()), "texts")
     rest = (rows.select("row", F.explode("rest").alias("key")).join(scored, "key").groupBy("row")
@@ -271,4 +335,4 @@ def score_documents(docs: DataFrame, training: Column) -> DataFrame:
         (F.col("n_known") + F.coalesce("more_known", zero) + int(end["c"] > 0)).alias("n_known"),
         F.lit(train_tokens).cast("long").alias("train_tokens"),
         (F.col("base_score") + F.coalesce("more_base", F.lit(0.0)) + float(np.log10(end["c"] + 1) - floor)).alias("base_score"),
-        (F.col("score") + F.coalesce("more_score", F.lit(0.0)) + float(end["score"])).alias("score"))
+        (F.col("score") + F.coalesce("more_score", F.lit(0.0))).alias("score"))
