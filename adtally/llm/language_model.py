@@ -41,13 +41,14 @@ _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[ord("A"):ord("Z") + 1] += 32
 
 
-class Tree(NamedTuple):
-    """Binary nodes by sorted key (depth, context, bits so far), with counts and the log weight of their own estimate."""
+class Nodes(NamedTuple):
+    """Binary nodes by sorted key (depth, context, bits so far), with the mixed probability of a 1 where no longer context is known."""
 
     keys: np.ndarray
-    zeros: np.ndarray
     ones: np.ndarray
-    trust: np.ndarray
+
+
+Tree = list[Nodes]        # one for each bit of a byte
 
 
 def _hashes(words: Words) -> np.ndarray:
@@ -165,54 +166,57 @@ def _block_probability(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
 
 
 def build_tree(keys: np.ndarray, counts: np.ndarray) -> Tree:
-    """The weighted tree of (depth, context, next byte) counts, from the longest contexts up."""
-    context, byte = keys >> 8, keys & 255
-    names, values = [], []
-    for bit in range(8):
-        prefix = (1 << bit) | (byte >> (8 - bit))
-        names.append((context << 8) | prefix)
-        values.append((byte >> (7 - bit)) & 1)
-    nodes, inverse = np.unique(np.concatenate(names), return_inverse=True)
-    ones_of, weight = np.concatenate(values), np.tile(counts.astype(np.float64), 8)
-    ones = np.bincount(inverse, weights=weight * ones_of, minlength=len(nodes))
-    zeros = np.bincount(inverse, weights=weight, minlength=len(nodes)) - ones
+    """The weighted tree of (depth, context, next byte) counts."""
+    byte = keys & 255
+    return [_bit_nodes((keys - byte) | (1 << bit) | (byte >> (8 - bit)), (byte >> (7 - bit)) & 1, counts) for bit in range(8)]
+
+
+def _bit_nodes(names: np.ndarray, values: np.ndarray, counts: np.ndarray) -> Nodes:
+    """Evidence is summed from the longest contexts up; mixed probabilities follow from the shortest down."""
+    nodes, inverse = np.unique(names, return_inverse=True)
+    ones = np.bincount(inverse, weights=counts * values, minlength=len(nodes))
+    zeros = np.bincount(inverse, weights=counts, minlength=len(nodes)) - ones
     own = _block_probability(zeros, ones)
-    trust, weighted = np.full(len(nodes), 50.0), own.copy()
-    depth = nodes >> 48
-    for d in range(DEPTH - 1, -1, -1):
-        at, below = np.flatnonzero(depth == d), np.flatnonzero(depth == d + 1)
+    trust, weighted = np.full(len(nodes), 50.0), own.copy()     # log weight of a node's own estimate against longer contexts
+    levels = [np.flatnonzero(nodes >> 48 == d) for d in range(DEPTH + 1)]
+    parents = [np.zeros(0, np.int64)]
+    for at, below in zip(levels, levels[1:], strict=False):
+        shorter = _node_key(len(parents) - 1, nodes[below] >> 8, nodes[below] & 255)
+        parents.append(at[np.searchsorted(nodes[at], shorter)])
+    for at, below, parent in reversed(list(zip(levels, levels[1:], parents[1:], strict=False))):
         if not len(below):
             continue
-        parents = _node_key(d, (nodes[below] >> 8) & ((1 << 40) - 1), nodes[below] & 255)
-        parent = np.searchsorted(nodes[at], parents)
-        longer, seen0, seen1 = (np.bincount(parent, weights=x[below], minlength=len(at)) for x in (weighted, zeros, ones))
+        longer, seen0, seen1 = (np.bincount(parent, weights=x[below], minlength=len(nodes))[at] for x in (weighted, zeros, ones))
         # What lies in contexts too rare for a node of their own counts as one more leaf.
         longer += _block_probability(np.maximum(zeros[at] - seen0, 0), np.maximum(ones[at] - seen1, 0))
-        split = np.zeros(len(at), bool)
-        split[parent] = True
+        split = np.bincount(parent, minlength=len(nodes))[at] > 0
         trust[at] = np.where(split, np.clip(own[at] - longer, -50, 50), 50.0)
         weighted[at] = np.where(split, np.logaddexp(own[at], longer) - np.log(2), own[at])
-    return Tree(nodes, zeros.astype(np.float32), ones.astype(np.float32), trust.astype(np.float32))
+
+    # A probability p from longer contexts becomes scale * p + shift once all shorter ones are mixed in.
+    share = 1 / (1 + np.exp(-trust))
+    scale, shift = 1 - share, share * (ones + 0.5) / (zeros + ones + 1)
+    for below, parent in zip(levels[1:], parents[1:], strict=True):
+        shift[below] = scale[parent] * shift[below] + shift[parent]
+        scale[below] *= scale[parent]
+    return Nodes(nodes, scale * 0.5 + shift)
 
 
 def byte_scores(tree: Tree, context: np.ndarray, byte: np.ndarray) -> np.ndarray:
     """log10 probability of each byte after its context, mixed over all depths."""
     total = np.zeros(len(byte))
-    for bit in range(8):
+    for bit, nodes in enumerate(tree):
         prefix, value = (1 << bit) | (byte >> (8 - bit)), (byte >> (7 - bit)) & 1
-        mixed = np.full(len(byte), 0.5)
-        for depth in range(DEPTH, -1, -1):
-            key = _node_key(depth, context, prefix)
-            at = np.minimum(np.searchsorted(tree.keys, key), max(len(tree.keys) - 1, 0))
-            known = tree.keys[at] == key if len(tree.keys) else np.zeros(len(key), bool)
-            if not known.any():
-                continue
-            node = at[known]
-            hits = np.where(value[known] == 1, tree.ones[node], tree.zeros[node])
-            own = (hits + 0.5) / (tree.ones[node] + tree.zeros[node] + 1.0)
-            share = 1 / (1 + np.exp(-tree.trust[node].astype(np.float64)))
-            mixed[known] = share * own + (1 - share) * mixed[known]
-        total += np.log10(mixed)
+        ones, left = np.full(len(byte), 0.5), np.arange(len(byte))
+        for depth in range(DEPTH, -1, -1):      # the longest known context holds the mix
+            if not len(left) or not len(nodes.keys):
+                break
+            key = _node_key(depth, context[left], prefix[left])
+            at = np.minimum(np.searchsorted(nodes.keys, key), len(nodes.keys) - 1)
+            known = nodes.keys[at] == key
+            ones[left[known]] = nodes.ones[at[known]]
+            left = left[~known]
+        total += np.log10(np.where(value == 1, ones, 1 - ones))
     return total
 
 
