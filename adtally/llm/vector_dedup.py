@@ -5,11 +5,13 @@ Two vectors are linked when their cosine reaches a threshold.
 1. Every distinct vector is projected on many random directions.  A pair
    collides on a direction when the second value lies in a window around the
    first; near pairs collide on most directions, others on few.
-2. Sorting on a few directions and cutting each at its median gives a cell per
-   vector and table.  Only vectors that share a cell of some table are
-   compared, and each pair only in the first such table.  The number of cuts
-   grows with the logarithm of the row count, so cells keep their size, and
-   the number of tables follows from the wanted recall at the threshold.
+2. The signs of a few other projections give a cell per vector and table.
+   Only vectors that share a cell of some table are compared, and each pair
+   only in the first such table.  A cut through the origin separates a pair
+   with a chance that depends on its angle alone, so the number of tables that
+   gives the wanted recall at the threshold holds for any data.  The number of
+   cuts grows with the logarithm of the row count; vectors that crowd in one
+   direction make fuller cells, never lost pairs.
 3. Within a cell, pairs whose collision count passes a bound, set so that a
    pair at the threshold passes with the wanted recall, are verified with
    their exact cosine.
@@ -35,12 +37,11 @@ from adtally.llm.vectors import matrix, usable, usual_length
 
 DIRECTIONS = 24          # projections whose window collisions are counted
 WINDOW = 1.6             # half window, in standard deviations of a pair at the threshold
-CELL = 256               # vectors a cell should hold
+CELL = 256               # vectors a cell holds if they are spread evenly
 BLOCK = 2048             # vectors of a cell compared in one task at once
 STRIP = 256              # of these, vectors whose collisions are counted together
 PAIRS = 50_000           # cosines computed together
 MISS = 1e-3              # chance that a pair exactly at the threshold is missed
-SAMPLE = 10_000          # vectors the medians of the projections are taken from
 
 
 class Plan:
@@ -58,13 +59,12 @@ class Plan:
         hit = erf(WINDOW / sqrt(2))
         tail = np.cumsum([comb(DIRECTIONS, k) * hit**k * (1 - hit)**(DIRECTIONS - k) for k in range(DIRECTIONS + 1)])
         self.least_collisions = int(np.searchsorted(tail, MISS / 2))
-        self.medians = np.zeros(self.tables * self.bits)
 
     def cells(self, unit: np.ndarray) -> np.ndarray:
         """The cell of each vector in each table."""
         if not self.bits:
             return np.zeros((len(unit), 1), np.int64)
-        above = (unit @ self.cuts > self.medians).reshape(len(unit), self.tables, self.bits)
+        above = (unit @ self.cuts > 0).reshape(len(unit), self.tables, self.bits)
         return above @ (1 << np.arange(self.bits, dtype=np.int64))
 
 
@@ -148,9 +148,6 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.9, id_col: s
     distinct = scratch.write(
         keyed.where("id is not null").groupBy("id", "vector").agg(F.count("*").alias("copies")), "distinct")
     plan = Plan(distinct.count(), length, threshold)
-    if plan.bits:
-        sample = distinct.orderBy(F.xxhash64("id")).select("vector").limit(SAMPLE).toArrow()
-        plan.medians = np.median(_unit(matrix(sample.column("vector"), length)) @ plan.cuts, axis=0)
 
     placed = scratch.write(distinct.mapInArrow(
         _place(plan), "id long, vector array<double>, copies long, cells array<long>"), "placed")
