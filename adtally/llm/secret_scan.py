@@ -67,12 +67,24 @@ def random_stretches(text: str, threshold: float) -> list[tuple[int, int]]:
     return found
 
 
+def _outside(known: list[tuple[int, int, int]], start: int, end: int) -> Iterator[tuple[int, int]]:
+    """The parts of start..end that no known span covers; `known` is sorted."""
+    for a, b, _ in known:
+        if a >= end:
+            break
+        if a > start:
+            yield start, a
+        start = max(start, b)
+    if start < end:
+        yield start, end
+
+
 def find_spans(text: str) -> list[tuple[int, int, int]]:
     """Secrets of one text as (start, end, index in KINDS), sorted; offsets are code points."""
     spans = [(m.start(), m.end(), 0) for m in ASSIGNED.finditer(text) if m.end(2) - m.start(2) >= 6]
     spans += [(m.start(), m.end(), 1) for m in ACCESS_KEY.finditer(text) if m.end() - m.start() >= 20]
     spans += [(m.start(), m.end(), 2) for m in HEXADECIMAL.finditer(text)]
-    known = sorted(spans)
+    known, names = sorted(spans), {start for start, _, kind in spans if kind == 0}
     for m in CANDIDATE.finditer(text):
         value = m.group()
         if ALLOWED.fullmatch(value):
@@ -82,8 +94,10 @@ def find_spans(text: str) -> list[tuple[int, int, int]]:
             continue
         for start, end in random_stretches(value, threshold):
             start, end = start + m.start(), end + m.start()
-            if not any(a < end and start < b for a, b, _ in known):
-                spans.append((start, end, 3))
+            for a, b in _outside(known, start, end):
+                named = a == start and b - a < WINDOW and b in names    # such as db2_ before password=
+                if (a, b) == (start, end) or not (named or ALLOWED.fullmatch(text, a, b)):
+                    spans.append((a, b, 3))
     return sorted(spans, key=lambda s: (s[0], s[2]))
 
 
