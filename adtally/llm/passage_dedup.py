@@ -1,101 +1,159 @@
-"""Passages repeated within or across documents, by content-defined chunking.
+"""Passages shared by documents, by content-defined chunks.
 
-A gear hash rolls over the bytes of every text; where it is small at a
-white-space byte, a chunk ends.  Cuts depend only on the few bytes before them,
-so text inserted or removed elsewhere leaves the chunks of a passage as they
-are.  Chunks are matched by digest, and neighbouring repeated chunks are
-joined into passages.
+Every run of a few words is hashed, and a chunk is a run whose hash is the
+smallest among its neighbours.  The choice depends on the text nearby alone, so
+two documents that share enough words in a row always have a chunk in common,
+whatever stands around it.  Each repeated chunk is matched with the first
+document that holds it and extended word by word to both ends of what the two
+documents share.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from adtally.llm.storage import Scratch
-from adtally.llm.words import WHITESPACE, mix, word_groups
-
-CHUNK_WORDS = 6      # mean words of a chunk
-REACH = 16           # bytes that the gear hash remembers
-
-
-@lru_cache(maxsize=1)
-def _gear() -> np.ndarray:
-    return np.random.default_rng(5).integers(0, 2**32, 256, dtype=np.uint32)
-
-
-def gear_hash(data: np.ndarray) -> np.ndarray:
-    """The gear hash h = 2 * h + gear[byte] over the last REACH bytes, after every byte."""
-    h = _gear()[data]
-    step = 1
-    while step < REACH:
-        shifted = h[:-step] << np.uint32(step)
-        h[step:] += shifted
-        step *= 2
-    return h
-
-
-def _chunk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    white = np.zeros(256, bool)
-    white[list(WHITESPACE)] = True
-    for batch in batches:
-        for words in word_groups(batch.column("text")):
-            if not len(words.hashes):
-                continue
-            counts = np.diff(words.bounds)
-            h = gear_hash(words.data)
-            before = np.maximum(words.starts - 1, 0)
-            # The hash is that of the text alone once REACH of its bytes are read.
-            own = before - np.repeat(words.text_bytes[:-1], counts) >= REACH - 1
-            cut = own & (h[before] < np.uint32(2**32 // CHUNK_WORDS))
-            cut[words.bounds[:-1][counts > 0]] = True
-            first = np.flatnonzero(cut)
-            sizes = np.diff(np.append(first, len(words.hashes)))
-            place = (np.arange(len(words.hashes)) - np.repeat(first, sizes)).astype(np.uint64)
-            values = np.add.reduceat(mix(words.hashes + place * np.uint64(0x9E3779B97F4A7C15)), first)
-            row = np.searchsorted(words.bounds, first, side="right") - 1
-            rows = pa.array(words.first + row)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id").take(rows), batch.column("text_key").take(rows),
-                 pa.array(mix(values + sizes.astype(np.uint64)).view(np.int64)),
-                 pa.array((first - words.bounds[row]).astype(np.int32)), pa.array(sizes.astype(np.int32))],
-                ["doc_id", "text_key", "digest", "first_word", "words"])
+from adtally.llm.streams import sorted_groups
+from adtally.llm.words import mix, shingles, word_groups
+
+
+def _chunk(size: int, choice: int):
+    """Runs of `size` words whose hash is the smallest of `choice` neighbours; `first` marks a text's first copy of each."""
+    def chunk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for words in word_groups(batch.column("text")):
+                hashes, bounds = shingles(words, size)
+                if len(hashes) < choice:
+                    continue
+                row = np.repeat(np.arange(words.rows), np.diff(bounds))
+                least = np.lib.stride_tricks.sliding_window_view(hashes, choice).argmin(axis=1) + np.arange(len(hashes) - choice + 1)
+                whole = (row[:len(least)] == row[choice - 1:]) & (np.diff(words.bounds) >= size)[row[:len(least)]]
+                at = np.unique(least[whole])
+                first = np.zeros(len(at), bool)
+                first[np.unique(mix(hashes[at] + mix(row[at].astype(np.uint64))), return_index=True)[1]] = True
+                rows = pa.array(words.first + row[at])
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("doc_id").take(rows), batch.column("text_key").take(rows), pa.array(hashes[at].view(np.int64)),
+                     pa.array((at - bounds[row[at]]).astype(np.int32)), pa.array(first)],
+                    ["doc_id", "text_key", "digest", "start", "first"])
+    return chunk
+
+
+def _surround(reach: int):
+    """Hashes of the `reach` words before (nearest first) and after each span of a text; 0 beyond its ends."""
+    def surround(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        steps = np.arange(reach)
+        for batch in batches:
+            for words in word_groups(batch.column("text")):
+                own = batch.slice(words.first, words.rows)
+                spans = own.column("spans")
+                row = np.repeat(np.arange(words.rows), spans.value_lengths().to_numpy())
+                span = spans.flatten().to_numpy()
+                low, high = words.bounds[row, None], words.bounds[row + 1, None]
+                place = np.hstack([low + (span >> 32)[:, None] - 1 - steps, low + (span & 0xFFFFFFFF)[:, None] + steps])
+                values = (words.hashes.view(np.int64) | 1)[np.clip(place, 0, len(words.hashes) - 1)].astype(np.int32)
+                values[(place < low) | (place >= high)] = 0
+                offsets = np.arange(len(span) + 1, dtype=np.int32) * (2 * reach)
+                yield pa.RecordBatch.from_arrays(
+                    [own.column("text_key").take(pa.array(row)), pa.array(span),
+                     pa.ListArray.from_arrays(pa.array(offsets), pa.array(values.ravel()))], ["text_key", "span", "near"])
+    return surround
+
+
+def _join_matches(min_words: int):
+    """Matches of each text joined into runs, and long enough runs split where the first document changes."""
+    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for group in sorted_groups(batches, ["text_key"]):
+            start, end, first = (group.column(k).to_numpy() for k in ("start", "end", "first_doc_id"))
+            points = np.unique(np.concatenate([start, end]))
+            low, high = np.searchsorted(points, start), np.searchsorted(points, end)
+            owner, covered = np.zeros(len(points), np.int64), np.zeros(len(points), bool)
+            for i in np.argsort(first)[::-1]:       # the smallest id is written last
+                owner[low[i]:high[i]] = first[i]
+                covered[low[i]:high[i]] = True
+            edges = np.flatnonzero(np.diff(np.concatenate([[False], covered])))
+            parts = []
+            for a, b in zip(edges[::2], edges[1::2], strict=True):
+                if points[b] - points[a] >= min_words:
+                    cuts = [a, *(np.flatnonzero(np.diff(owner[a:b])) + a + 1), b]
+                    parts += [(points[x], points[y], owner[x]) for x, y in zip(cuts, cuts[1:], strict=False)]
+            if parts:
+                starts, ends, owners = np.array(parts, np.int64).T
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([group.column("doc_id")[0].as_py()] * len(parts), pa.int64()), pa.array(starts.astype(np.int32)),
+                     pa.array(ends.astype(np.int32)), pa.array(owners)], ["doc_id", "start_word", "end_word", "first_doc_id"])
+    return join
+
+
+def _span(start: str, end: str) -> Column:
+    return F.shiftleft(F.col(start).cast("long"), 32) + F.col(end)
+
+
+def _shared(one: Column, other: Column, reach: int) -> Column:
+    """How many words two lists have in common from their start."""
+    apart = F.array_position(F.zip_with(one, other, lambda x, y: (x == y) & (x != 0)), False)
+    return F.when(apart == 0, reach).otherwise(apart - 1).cast("int")
 
 
 def repeated_passages(docs: DataFrame, min_words: int = 15) -> DataFrame:
     """Passages of `docs` (columns doc_id, text; others are ignored) that several documents share.
 
-    Repeats within one document don't count, nor do rows without an id.  Words are compared with A-Z lower-cased.  A passage is a run of repeated
-    chunks of at least `min_words` words together; as chunks that reach past
-    the repeated text don't match, it is found a few words short at both ends.
-    Returns one row per occurrence: doc_id, start_word and end_word (exclusive,
-    from 0), first_doc_id (the smallest id that holds the passage's first
-    chunk) and kept (whether this is that document).  Deduplicating a corpus
-    means cutting the occurrences that are not kept.  Texts without words, null
-    ones included, have no passages.
+    Repeats within one document don't count, nor do rows without an id.  Words
+    are compared with A-Z lower-cased.  A passage is a run of at least
+    `min_words` words that other documents hold too, be it in several pieces.
+    Returns one row per occurrence and first document: doc_id, start_word and
+    end_word (exclusive, from 0), first_doc_id (the smallest id found to hold
+    these words) and kept (whether this is that document).  A passage whose
+    parts come from different first documents has a row for each part, so
+    deduplicating a corpus means cutting the occurrences that are not kept.
+    Texts without words, null ones included, have no passages.
     """
     scratch = Scratch(docs.sparkSession, "passages")
-    chunks = scratch.write(
-        docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.hash("text").alias("text_key"), "text")
-        .mapInArrow(_chunk, "doc_id long, text_key int, digest long, first_word int, words int"), "chunks")
-    repeated = (chunks.groupBy("digest").agg(F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("last_doc_id"))
+    # Any min_words words in a row hold `choice` runs of `size` words, and so a chunk; chunks leave no gap between them.
+    size = min_words // 2 + 1
+    choice, reach = min_words + 1 - size, max(1, min_words - 1)
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("doc_id", "text").alias("text_key"), "text")
+    chunks = scratch.write(texts.mapInArrow(
+        _chunk(size, choice), "doc_id long, text_key long, digest long, start int, first boolean"), "chunks")
+    repeated = (chunks.where("first and doc_id is not null").groupBy("digest")
+                .agg(F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("last_doc_id"),
+                     F.min_by("text_key", "doc_id").alias("first_text"), F.min_by("start", "doc_id").alias("first_start"))
                 .where("first_doc_id < last_doc_id").drop("last_doc_id"))
-    found = chunks.join(repeated, "digest")
-    # Rows of one text meet here: neighbouring chunks follow each other without a gap.
-    text = ["doc_id", "text_key"]
-    in_order = Window.partitionBy(*text).orderBy("first_word")
-    end = F.col("first_word") + F.col("words")
-    starts = F.coalesce(F.lag(end).over(in_order) < F.col("first_word"), F.lit(True))
-    runs = (found.withColumn("end_word", end).withColumn("starts", starts.cast("int"))
-            .withColumn("run", F.sum("starts").over(in_order)))
-    return (runs.groupBy(*text, "run")
-            .agg(F.min("first_word").alias("start_word"), F.max("end_word").alias("end_word"),
-                 F.min_by("first_doc_id", "first_word").alias("first_doc_id"))
-            .where(F.col("end_word") - F.col("start_word") >= min_words)
-            .select("doc_id", "start_word", "end_word", "first_doc_id",
-                    F.col("doc_id").eqNullSafe(F.col("first_doc_id")).alias("kept")))
+    found = (chunks.drop("first").join(repeated, "digest").where("text_key <> first_text or start <> first_start")
+             .withColumn("shift", F.col("first_start") - F.col("start")))
+    # Chunks that overlap or touch in both documents are one match.
+    pair = ["text_key", "first_text", "shift"]
+    in_order = Window.partitionBy(*pair).orderBy("start")
+    apart = F.coalesce(F.col("start") - F.lag("start").over(in_order) > size, F.lit(True))
+    matches = scratch.write(
+        found.withColumn("apart", apart.cast("int")).withColumn("run", F.sum("apart").over(in_order))
+        .groupBy(*pair, "run").agg(F.first("doc_id").alias("doc_id"), F.first("first_doc_id").alias("first_doc_id"),
+                                   F.min("start").alias("start"), (F.max("start") + size).alias("end"))
+        .withColumn("span", _span("start", "end"))
+        .withColumn("first_span", F.col("span") + F.shiftleft(F.col("shift").cast("long"), 32) + F.col("shift")), "matches")
+
+    spans = (matches.select("text_key", "span").union(matches.select("first_text", "first_span")).distinct()
+             .groupBy("text_key").agg(F.collect_list("span").alias("spans")))
+    near = scratch.write(
+        texts.select("text_key", "text").join(spans, "text_key")
+        .mapInArrow(_surround(reach), "text_key long, span long, near array<int>").dropDuplicates(["text_key", "span"]), "near")
+    first_near = near.select(F.col("text_key").alias("first_text"), F.col("span").alias("first_span"), F.col("near").alias("first_near"))
+    both = matches.join(near, ["text_key", "span"]).join(first_near, ["first_text", "first_span"])
+    other = F.coalesce(F.col("doc_id") != F.col("first_doc_id"), F.lit(True))   # a document's own repeats aren't extended
+
+    def more(start: int) -> Column:
+        return F.when(other, _shared(F.slice("near", start, reach), F.slice("first_near", start, reach), reach)).otherwise(0)
+
+    whole = scratch.write(
+        both.select("text_key", "doc_id", "first_text", "first_doc_id", "shift",
+                    (F.col("start") - more(1)).alias("start"), (F.col("end") + more(reach + 1)).alias("end")), "whole")
+    in_first = whole.select("first_text", "first_doc_id", F.col("start") + F.col("shift"), F.col("end") + F.col("shift"), "first_doc_id")
+    return (whole.select("text_key", "doc_id", "start", "end", "first_doc_id").union(in_first).distinct()
+            .repartition("text_key").sortWithinPartitions("text_key")
+            .mapInArrow(_join_matches(min_words), "doc_id long, start_word int, end_word int, first_doc_id long")
+            .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("first_doc_id"))))
