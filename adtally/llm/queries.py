@@ -65,7 +65,7 @@ def document_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def document_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Passages that documents share or repeat."""
+    """Passages that several documents share."""
     return repeated_passages(read_table(spark, tables_dir, "documents"))
 
 
