@@ -35,8 +35,7 @@ CLASSES = (
 )
 # Strings that are long or varied without being secret.
 ALLOWED = re.compile(
-    r"""[A-Za-z]+                                                                     # one long word
-      | [A-Za-z]*(?:[-_/=+]+[A-Za-z]*)+                                               # words, paths, rules
+    r"""[A-Za-z_/=+-]+                                                                # words, paths, rules
       | [0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}   # UUIDs
       | [0-9/_+-]+                                                                    # dates, numbers
       | (?:[A-Za-z]+|[0-9]{1,8})(?:[-_/=+]+(?:[A-Za-z]+|[0-9]{1,8}))*[-_/=+]*         # words and short numbers
@@ -50,14 +49,14 @@ def random_stretches(text: str, threshold: float) -> list[tuple[int, int]]:
     counts: dict[str, int] = {}
     weight, found = 0.0, []
     for i, char in enumerate(text):
-        n = counts.get(char, 0)
-        counts[char] = n + 1
-        weight += _WEIGHT[n + 1] - _WEIGHT[n]
         if i >= WINDOW:
             gone = text[i - WINDOW]
             n = counts[gone]
             counts[gone] = n - 1
             weight += _WEIGHT[n - 1] - _WEIGHT[n]
+        n = counts.get(char, 0)
+        counts[char] = n + 1
+        weight += _WEIGHT[n + 1] - _WEIGHT[n]
         start = i + 1 - WINDOW
         if start >= 0 and log2(WINDOW) - weight / WINDOW >= threshold - 1e-9:
             if found and found[-1][1] >= start:

@@ -139,7 +139,7 @@ def shingles(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
     if not n:
         return np.zeros(0, np.uint64), bounds
     joined = np.zeros(n, np.uint64)
-    for i in range(size):
+    for i in range(min(size, n)):
         joined[:n - i] = mix(joined[:n - i] + words.hashes[i:])
     position = np.arange(bounds[-1]) + np.repeat(words.bounds[:-1] - bounds[:-1], own)
     out = joined[position]
