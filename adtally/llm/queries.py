@@ -9,13 +9,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from adtally.llm.collocations import mine_collocations
 from adtally.llm.encoding import tokenizer_file
+from adtally.llm.language_id import fit_languages, identify_languages
 from adtally.llm.language_model import score_documents
 from adtally.llm.minhash_dedup import near_duplicates
 from adtally.llm.mixing import mix_sources
 from adtally.llm.nearest import nearest_neighbours
 from adtally.llm.packing import pack_documents
 from adtally.llm.passage_dedup import repeated_passages
+from adtally.llm.ranked_search import ranked_search
 from adtally.llm.secret_scan import scan_secrets
 from adtally.llm.storage import Scratch, read_table
 from adtally.llm.token_counts import count_tokens
@@ -78,3 +81,21 @@ def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents whose sets of two-word shingles have a Jaccard similarity of at least 0.8."""
     return near_duplicates(read_table(spark, tables_dir, "documents"), shingle_words=2).select(
         "doc_id", "n_shingles", "component_id", "kept")
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of every document, learnt from three quarters of the ids."""
+    docs = read_table(spark, tables_dir, "documents")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
+    found = identify_languages(docs, fit_languages(docs.where(~held_out)))
+    return found.select("doc_id", held_out.alias("held_out"), F.col("lang").alias("lang_pred"), "score")
+
+
+def phrase_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2000 phrases of each language whose parts belong together most."""
+    return mine_collocations(read_table(spark, tables_dir, "documents"))
+
+
+def benchmark_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 10 documents that match each benchmark item best, by their terms."""
+    return ranked_search(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
