@@ -16,7 +16,6 @@ from pyspark.sql import types as T
 _CORRUPT = "_corrupt_record"
 _JSON_WS = " \t\n\r"
 _NUMBER_TYPES = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL)"
-_JSON_NUMBER = r"-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?"
 
 STRICT_OPTIONS = {
     "mode": "PERMISSIVE",
@@ -105,18 +104,27 @@ def text_of(value: Column) -> Column:
     return F.try_variant_get(value, "$", "string")
 
 
-def number_as_written(raw: Column, name: str, value: Column) -> Column:
-    """A numeric field's text exactly as it appears in the raw JSON.
+# Everything up to and with the next number outside a string.
+_UP_TO_NUMBER = r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)(-?[0-9][0-9.eE+-]*+)'
+# Encloses a number that is carried through the parser as a string; payloads don't hold it.
+_MARK = "#b1f0c7d2-9e35-4a68-8c1d-7f52e6a90b34#"
 
-    Parsed numbers print normalised (`1.50` as `1.5`), so the written text is
-    taken from the raw payload: the last place where the key has this number,
-    as the last of repeated keys counts.
+
+def fields_as_written(text: Column, names) -> Column:
+    """The named top-level keys of a strict JSON object as text, as a struct.
+
+    Strings give their content.  Numbers come back exactly as written, and
+    arrays and objects as compact JSON with their own key order and numbers:
+    every number is turned into a marked string before the text is parsed, as
+    the parser would write `1.50` as `1.5`.  Of a repeated key the last value
+    counts.
     """
-    written = F.regexp_extract_all(raw, F.lit(rf'"{name}"[ \t\n\r]*:[ \t\n\r]*({_JSON_NUMBER})'), F.lit(1))
-    number = F.try_variant_get(value, "$", "double")
-    return F.coalesce(F.try_element_at(F.filter(written, lambda w: w.try_cast("double") == number), F.lit(-1)), text_of(value))
+    marked = F.regexp_replace(text, F.lit(_UP_TO_NUMBER), F.lit(f'$1"{_MARK}$2{_MARK}"'))
+    options = {k: v for k, v in STRICT_OPTIONS.items() if k != "columnNameOfCorruptRecord"}
+    return F.from_json(marked, T.StructType([T.StructField(n, T.StringType()) for n in names]), options)
 
 
-def field_text_as_written(raw: Column, value: Column, name: str) -> Column:
-    """Text of a field, with numbers exactly as written in the raw JSON."""
-    return F.when(is_number(value), number_as_written(raw, name, value)).otherwise(text_of(value))
+def written(value: Column) -> Column:
+    """A field of `fields_as_written` without its marks."""
+    bare = F.replace(F.replace(value, F.lit(f'"{_MARK}')), F.lit(f'{_MARK}"'))
+    return F.when(value.contains(_MARK), F.replace(bare, F.lit(_MARK))).otherwise(value)

@@ -21,6 +21,9 @@ from adtally.functions.rounding import round_exact
 from adtally.schemas import DIMENSIONS, EVENT_TYPES, FACT_COLUMNS, PRICES, STAMPED_FIELDS
 
 _J = "_payload_json"
+_W = "_payload_text"
+# Fields that land as text whatever their JSON type.
+_TEXTS = ("event_id", "campaign_id", *DIMENSIONS)
 
 
 def _parsed(messages: DataFrame, payload: str) -> DataFrame:
@@ -54,8 +57,10 @@ def _taken(name: str) -> Column:
 def classify(messages: DataFrame, ingest_time, payload: str = "payload") -> DataFrame:
     """Input columns plus `reject_reason` and `_fact`, the fact row of a valid message.
 
-    Three projections: parse once; take each field's text once; then apply
-    the rules.  Each step's values are reused, not re-derived, by the next.
+    A chain of projections: parse once; take each field's text once; then apply
+    the rules.  Each step's values are reused, not re-derived, by the next.  A
+    payload is only parsed again if an id or a dimension is neither a string nor
+    null, as such values land as their JSON text.
     """
     keep = tuple(messages.columns)
     if isinstance(ingest_time, Column):
@@ -80,8 +85,13 @@ def _classify_steps(keep: tuple, payload: str, ingest_time) -> list[list[Column]
     keep_cols = [F.col(c) for c in keep]
     parsed = jsontext.parse_object(F.col(payload), STAMPED_FIELDS)
     step1 = keep_cols + [parsed.alias(_J)]
+    plain = F.lit(True)
+    for name in _TEXTS:
+        plain = plain & (_value(name).isNull() | jsontext.kind(_value(name)).isin("STRING", "VOID"))
+    again = keep_cols + [F.col(_J), F.when(~plain, jsontext.fields_as_written(F.col(payload), _TEXTS)).alias(_W)]
     obj = jsontext.is_object(F.col(payload), F.col(_J))
-    texts = [_text(n).alias(f"_t_{n}") for n in STAMPED_FIELDS if n != "timestamp"]
+    texts = [(F.coalesce(jsontext.written(F.col(_W)[n]), _text(n)) if n in _TEXTS else _text(n)).alias(f"_t_{n}")
+             for n in STAMPED_FIELDS if n != "timestamp"]
     step2 = keep_cols + [obj.alias("_obj"), *texts,
                          F.when(obj, jsontext.is_string(_value("timestamp"))).alias("_ts_is_str"),
                          F.when(obj, _text("timestamp")).alias("_ts_text")]
@@ -130,7 +140,7 @@ def _classify_steps(keep: tuple, payload: str, ingest_time) -> list[list[Column]
     fact["is_conversion"] = (etype == F.lit("conversion")).cast("int")
     fact_struct = F.struct(*[fact[c].alias(c) for c in FACT_COLUMNS])
     step4 = keep_cols + [reason.alias("reject_reason"), F.when(reason.isNull(), fact_struct).alias("_fact")]
-    return [step1, step2, step3, step4]
+    return [step1, again, step2, step3, step4]
 
 
 def slim(classified: DataFrame, keep=("message_id", "payload")) -> DataFrame:
@@ -187,9 +197,10 @@ def normalize_time(messages: DataFrame, ingest_time) -> DataFrame:
 
 
 def decoded_payloads(messages: DataFrame) -> DataFrame:
-    """message_id, is_object and the fifteen fields as text (numbers as written)."""
+    """message_id, is_object and the fifteen fields as text, everything but strings as written."""
     d = _parsed(messages, "payload")
     obj = jsontext.is_object(F.col("payload"), F.col(_J))
-    fields = [F.when(obj, jsontext.field_text_as_written(F.col("payload"), _value(n), n)).alias(n)
-              for n in STAMPED_FIELDS]
-    return d.select("message_id", obj.alias("is_object"), *fields)
+    d = d.select("message_id", "payload", obj.alias("is_object"))
+    fields = jsontext.fields_as_written(F.col("payload"), STAMPED_FIELDS)
+    d = d.select("message_id", "is_object", F.when(F.col("is_object"), fields).alias(_W))
+    return d.select("message_id", "is_object", *(jsontext.written(F.col(_W)[n]).alias(n) for n in STAMPED_FIELDS))

@@ -7,7 +7,6 @@ import json
 from collections import defaultdict
 from decimal import Decimal
 
-from adtally.functions import jsontext
 from adtally.operators import replay
 from adtally.plans import jobs
 from adtally.schemas import MESSAGES
@@ -71,14 +70,18 @@ def _messages(spark, ids):
     return spark.createDataFrame([(i, f"c{i % 3}", f"p{i}", 0, i, at) for i in ids], MESSAGES)
 
 
-def test_segments_hold_at_most_the_given_messages(spark, scratch_dir):
+def test_segments_are_bounded_and_read_in_order(spark, scratch_dir):
     import glob
+    import os
 
-    ids = [*range(0, 25), 10**9, 10**12]
-    topic.append_messages(_messages(spark, ids), scratch_dir, 10)
-    sizes = [spark.read.parquet(f).count() for f in glob.glob(f"{scratch_dir}/*.parquet")]
-    assert sorted(sizes) == [1, 1, 5, 10, 10]
-    assert sorted(r.message_id for r in tables.read_messages(spark, scratch_dir).collect()) == ids
+    first, later = [*range(0, 95), 10**9], [*range(50, 120), 10**12]
+    for ids in (first, later):
+        assert topic.append_segments(_messages(spark, ids).repartition(5), scratch_dir, 10) >= len(ids) / 10
+    files = sorted(glob.glob(f"{scratch_dir}/*.parquet"), key=os.path.getmtime)
+    assert len({os.path.getmtime(f) for f in files}) == len(files)
+    segments = [[r.message_id for r in spark.read.parquet(f).collect()] for f in files]
+    assert all(len(s) <= 10 for s in segments) and [i for s in segments for i in s] == first + later
+    assert len(tables.read_messages(spark, scratch_dir).collect()) == len(first + later)
 
 
 def test_kafka_rows_keep_the_order_of_each_key(spark):
@@ -86,10 +89,3 @@ def test_kafka_rows_keep_the_order_of_each_key(spark):
     for r in topic.kafka_rows(_messages(spark, range(60)).repartition(7)).collect():
         sent[bytes(r.key)].append(bytes(r.value))
     assert sent == {f"c{k}".encode(): [f"p{i}".encode() for i in range(k, 60, 3)] for k in range(3)}
-
-
-def test_number_of_the_last_repeated_key_is_returned_as_written(spark):
-    raw = ['{"x": {"bid": 1.5}, "bid": 1.50}', '{"bid": 2, "bid": 3.00}', '{"bid": 1e3}']
-    df = spark.createDataFrame([(r,) for r in raw], "raw string")
-    value = jsontext.parse_object(F.col("raw"), ["bid"])["bid"]
-    assert [r[0] for r in df.select(jsontext.field_text_as_written(F.col("raw"), value, "bid")).collect()] == ["1.50", "3.00", "1e3"]
