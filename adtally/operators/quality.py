@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from adtally.functions import jsontext
 from adtally.operators.landing import rows_where
 from adtally.operators.rollup import daily_from_facts, merge_partials
-from adtally.schemas import MEASURES, SPEND
+from adtally.schemas import MEASURES, PRICES, SPEND, STAMPED_FIELDS
 
 
 def reject_reason_counts(classified: DataFrame) -> DataFrame:
@@ -45,3 +47,31 @@ def reconcile(facts: DataFrame, rollup: DataFrame) -> DataFrame:
              for m in MEASURES]
     return (joined.select(*keys, F.inline(F.array(*pairs)))
             .where(F.col("facts_value") != F.col("rollup_value")))
+
+
+def payload_schema_drift(messages: DataFrame) -> DataFrame:
+    """Which top-level fields and value types producers sent on each UTC publication day.
+
+    Only payloads that are one JSON object count.  An event field that a
+    payload lacks counts as `absent`.  `expected` tells whether the event
+    schema foresees the type: text fields as strings, prices as numbers or null.
+    """
+    def json_type(value: Column) -> Column:
+        kind = jsontext.kind(value)
+        return (F.when(kind == "STRING", "string").when(kind == "BOOLEAN", "boolean").when(kind == "VOID", "null")
+                .when(kind.startswith("OBJECT"), "object").when(kind.startswith("ARRAY"), "array").otherwise("number"))
+
+    options = {k: v for k, v in jsontext.STRICT_OPTIONS.items() if k != "columnNameOfCorruptRecord"}
+    fields = F.from_json("payload", T.MapType(T.StringType(), T.VariantType()), options)
+    sent = F.transform(F.map_entries("fields"), lambda e: F.struct(e["key"].alias("field"), json_type(e["value"]).alias("json_type")))
+    lacking = F.transform(F.array_except(F.array(*map(F.lit, STAMPED_FIELDS)), F.map_keys("fields")),
+                          lambda name: F.struct(name.alias("field"), F.lit("absent").alias("json_type")))
+    objects = (messages.select("message_id", "published_at", "payload", jsontext.parse_object(F.col("payload"), ["event_id"]).alias("json"))
+               .select("message_id", "published_at", F.when(jsontext.is_object(F.col("payload"), F.col("json")), fields).alias("fields")))
+    number = F.col("field").isin(*PRICES) & F.col("json_type").isin("number", "null")
+    text = F.col("field").isin(*(f for f in STAMPED_FIELDS if f not in PRICES)) & (F.col("json_type") == "string")
+    return (objects.select("message_id", F.to_date("published_at").alias("published_date"),
+                           F.inline(F.array_distinct(F.concat(sent, lacking))))
+            .groupBy("published_date", "field", "json_type")
+            .agg(F.count("*").alias("messages"), F.min("message_id").alias("first_message_id"))
+            .withColumn("expected", number | text))

@@ -6,6 +6,8 @@ event id that holds a large share of the rows costs one partial row per task.
 
 from __future__ import annotations
 
+from itertools import combinations
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,6 +19,8 @@ from adtally.schemas import MEASURES, REPORT_COLUMNS, SPEND
 
 BREAKDOWN = ("line_item_id", "creative_id", "publisher_domain", "placement_type", "device_type", "geo_country")
 
+CUBE = ("line_item_id", "placement_type", "device_type", "geo_country")
+
 
 def _conversion_value() -> Column:
     """Exact sum of the values of conversions, each as its nearest 6-place decimal."""
@@ -48,6 +52,49 @@ def delivery_breakdown(facts: DataFrame) -> DataFrame:
     return with_kpis(totals_from_facts(rows, keys, more), keys + names).select(*keys, *REPORT_COLUMNS[1:], *names)
 
 
+def delivery_cube(facts: DataFrame) -> DataFrame:
+    """Totals of each campaign for every combination of four dimensions, from none to all.
+
+    `dimensions` names the combination; a dimension outside it holds ''.  Facts
+    are first summed to the finest combination, so only its rows are multiplied.
+    """
+    finest = totals_from_facts(facts, ("campaign_id", *CUBE))
+    sets = [["campaign_id", *some] for n in range(len(CUBE) + 1) for some in combinations(CUBE, n)]
+    inside = [F.grouping(name) == 0 for name in CUBE]
+    return (finest.groupingSets([[F.col(c) for c in some] for some in sets], "campaign_id", *CUBE)
+            .agg(F.concat_ws(",", *(F.when(given, F.lit(name)) for name, given in zip(CUBE, inside, strict=True))).alias("dimensions"),
+                 *(F.sum(m).cast(finest.schema[m].dataType).alias(m) for m in MEASURES))
+            .select("campaign_id", "dimensions", *(F.coalesce(name, F.lit("")).alias(name) for name in CUBE), *MEASURES))
+
+
+def top_creatives(facts: DataFrame, top: int = 10) -> DataFrame:
+    """The `top` creatives with the most clicks in each campaign, ties by creative_id."""
+    clicks = (facts.where("event_type = 'click' and creative_id <> ''").groupBy("campaign_id", "creative_id")
+              .agg(F.count("*").alias("clicks")))
+    position = F.row_number().over(Window.partitionBy("campaign_id").orderBy(F.desc("clicks"), "creative_id"))
+    return (clicks.withColumn("position", position).where(F.col("position") <= top)
+            .select("campaign_id", "position", "creative_id", "clicks"))
+
+
+def audience_overlap(facts: DataFrame) -> DataFrame:
+    """Users with an impression that each pair of campaigns shares, and their share of the smaller audience.
+
+    Users who saw the same campaigns are counted together before any pair is made.
+    """
+    seen = facts.where("event_type = 'impression' and user_id <> ''").select("campaign_id", "user_id").distinct()
+    groups = (seen.groupBy("user_id").agg(F.sort_array(F.collect_list("campaign_id")).alias("campaigns"))
+              .groupBy("campaigns").agg(F.count("*").alias("users")))
+    sizes = groups.select(F.explode("campaigns").alias("campaign"), "users").groupBy("campaign").agg(F.sum("users").alias("size"))
+    pairs = (groups.where(F.size("campaigns") > 1).select("campaigns", "users", F.posexplode("campaigns").alias("place", "campaign_a"))
+             .select("campaign_a", F.explode(F.expr("slice(campaigns, place + 2, size(campaigns))")).alias("campaign_b"), "users")
+             .groupBy("campaign_a", "campaign_b").agg(F.sum("users").alias("shared_users")))
+    a = sizes.select(F.col("campaign").alias("campaign_a"), F.col("size").alias("users_a"))
+    b = sizes.select(F.col("campaign").alias("campaign_b"), F.col("size").alias("users_b"))
+    return (pairs.join(a, "campaign_a").join(b, "campaign_b")
+            .select("campaign_a", "campaign_b", "users_a", "users_b", "shared_users",
+                    (F.col("shared_users") / F.least("users_a", "users_b")).alias("overlap")))
+
+
 def conversion_attribution(facts: DataFrame) -> DataFrame:
     """Conversions and their value per creative, each credited to its user's last click on the campaign.
 

@@ -14,7 +14,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adtally.operators import intake, landing, maintenance, quality, replay
+from adtally.operators import intake, journeys, landing, maintenance, quality, replay, summaries
 from adtally.operators.rollup import daily_from_facts, merge_partials
 from adtally.plans import insights, reports
 from adtally.plans.landing import LandingTables, land
@@ -173,6 +173,11 @@ def late_restatements(spark: SparkSession, tables_dir: str, ingest_time=DEFAULT_
     return insights.late_restatements(messages(spark, tables_dir), ingest_time)
 
 
+def payload_schema_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fields and value types that producers sent on each day, and which of them the event schema foresees."""
+    return quality.payload_schema_drift(messages(spark, tables_dir))
+
+
 def publish_keyed(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish all facts again as keyed messages in time order; returns the topic read back."""
     topic_dir = f"{out_dir or new_run_dir(spark, 'replay')}/topic"
@@ -339,3 +344,49 @@ def delivery_breakdown(spark: SparkSession, tables_dir: str) -> DataFrame:
 def conversion_attribution(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Conversions and their value per creative of the last click before them."""
     return insights.conversion_attribution(landed_events(spark, tables_dir))
+
+
+def delivery_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Totals of each campaign for every combination of line item, placement, device and country."""
+    return insights.delivery_cube(landed_events(spark, tables_dir))
+
+
+def top_creatives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten creatives with the most clicks in each campaign."""
+    return insights.top_creatives(landed_events(spark, tables_dir))
+
+
+def audience_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Users that each pair of campaigns shares."""
+    return insights.audience_overlap(landed_events(spark, tables_dir))
+
+
+def user_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each user's events in sessions separated by 30 minutes without one."""
+    return journeys.user_sessions(landed_events(spark, tables_dir))
+
+
+def multi_touch_attribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each campaign's conversions shared among all creatives on its users' paths."""
+    return journeys.multi_touch_attribution(landed_events(spark, tables_dir))
+
+
+def _summarised(spark: SparkSession, summary: DataFrame, name: str, out_dir: str | None) -> DataFrame:
+    """Write daily summaries by event_date and return the table as read back."""
+    out_dir = out_dir or new_run_dir(spark, name)
+    tables.write_table(summary.hint("rebalance", "event_date"), out_dir, ("event_date",))
+    return spark.read.schema(summary.schema).parquet(out_dir)
+
+
+def rolling_reach(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Different users per campaign by day, week, month and since its start.
+
+    Writes one reach summary per event_date and campaign_id, and answers from
+    these alone.
+    """
+    return summaries.rolling_reach(_summarised(spark, summaries.reach_summaries(landed_events(spark, tables_dir)), "reach", out_dir))
+
+
+def clearing_price_percentiles(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The spread of clearing prices per publisher, from one stored price summary per event_date and publisher."""
+    return summaries.price_percentiles(_summarised(spark, summaries.price_summaries(landed_events(spark, tables_dir)), "prices", out_dir))

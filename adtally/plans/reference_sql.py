@@ -13,6 +13,7 @@ JOBS_WITH_SQL = (
     "campaign_report", "campaign_report_raw", "campaign_daily_kpis", "campaign_kpis_nullable",
     "compact_rollup", "campaign_daily", "event_count", "purge_retention", "compact_facts",
     "reconcile_rollup_facts", "reach_frequency", "delivery_breakdown", "conversion_attribution",
+    "delivery_cube", "top_creatives", "audience_overlap", "user_sessions",
 )
 
 
