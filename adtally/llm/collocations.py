@@ -81,7 +81,7 @@ def frequent_marks(keys: DataFrame) -> np.ndarray:
     return table.ravel()
 
 
-def _marked(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
+def marked(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
     bit = keys & np.uint64(MARKS - 1)
     return (table[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8)) & 1 > 0
 
@@ -127,10 +127,10 @@ def _count_phrases(table: np.ndarray):
                 seeds = _seeds(batch, words)
                 one, two = _keys(words, seeds)
                 rest = _rest_of_piece(words)
-                pair = np.append(_marked(table, two), False)
+                pair = np.append(marked(table, two), False)
                 sequences = np.zeros((total, LONGEST + 1), np.uint64)
                 sequences[:, 0] = np.repeat(seeds, np.diff(words.bounds))
-                going = _marked(table, one)
+                going = marked(table, one)
                 for i in range(min(LONGEST, total)):
                     if i:
                         going = going[:total - i] & (rest[:total - i] > i) & pair[i - 1:total - 1]

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from adtally.llm.chunk_dedup import repeated_passages
 from adtally.llm.collocations import mine_collocations
 from adtally.llm.encoding import tokenizer_file
 from adtally.llm.language_id import fit_languages, identify_languages
@@ -17,7 +18,6 @@ from adtally.llm.minhash_dedup import near_duplicates
 from adtally.llm.mixing import mix_sources
 from adtally.llm.nearest import nearest_neighbours
 from adtally.llm.packing import pack_documents
-from adtally.llm.passage_dedup import repeated_passages
 from adtally.llm.ranked_search import ranked_search
 from adtally.llm.secret_scan import scan_secrets
 from adtally.llm.storage import Scratch, read_table
@@ -68,7 +68,7 @@ def document_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def document_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Passages that several documents share."""
+    """Passages of 50 words and more that repeat earlier text, and where the kept occurrence stands."""
     return repeated_passages(read_table(spark, tables_dir, "documents"))
 
 

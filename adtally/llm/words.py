@@ -47,11 +47,12 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-@lru_cache(maxsize=1)
-def byte_values() -> np.ndarray:
-    """A fixed random 64-bit value per byte; upper-case letters share their lower-case value."""
+@lru_cache(maxsize=2)
+def byte_values(exact: bool = False) -> np.ndarray:
+    """A fixed random 64-bit value per byte; upper-case letters share their lower-case value unless `exact`."""
     values = np.random.default_rng(20240229).integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-    values[ord("A"):ord("Z") + 1] = values[ord("a"):ord("z") + 1]
+    if not exact:
+        values[ord("A"):ord("Z") + 1] = values[ord("a"):ord("z") + 1]
     return values
 
 
@@ -101,8 +102,8 @@ def _word_bytes(separators: bytes) -> np.ndarray:
     return table
 
 
-def word_groups(column: pa.Array | pa.ChunkedArray, separators: bytes = WHITESPACE) -> Iterator[Words]:
-    """The words of every row of a text column, in groups of whole rows."""
+def word_groups(column: pa.Array | pa.ChunkedArray, separators: bytes = WHITESPACE, exact: bool = False) -> Iterator[Words]:
+    """The words of every row of a text column, in groups of whole rows; with `exact`, case counts."""
     for first, rows, data, offsets in text_groups(column):
         if not len(data):
             none = np.zeros(0, np.int64)
@@ -120,7 +121,7 @@ def word_groups(column: pa.Array | pa.ChunkedArray, separators: bytes = WHITESPA
         ends = np.flatnonzero(inside & ~after) + 1
         sums = np.empty(len(data) + 1, np.uint64)
         sums[0] = 0
-        np.cumsum(byte_values()[data] * _power_table(_BASE, len(data)), dtype=np.uint64, out=sums[1:])
+        np.cumsum(byte_values(exact)[data] * _power_table(_BASE, len(data)), dtype=np.uint64, out=sums[1:])
         hashes = (sums[ends] - sums[starts]) * _power_table(_INVERSE, len(data))[starts]
         yield Words(first, rows, mix(hashes + (ends - starts).astype(np.uint64)), np.searchsorted(starts, offsets),
                     starts, ends, data, offsets)
@@ -160,3 +161,11 @@ def sequence_hashes(words: Words) -> np.ndarray:
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(words.hashes + place * _BASE), dtype=np.uint64)])
     out = mix((sums[words.bounds[1:]] - sums[words.bounds[:-1]]) ^ counts.astype(np.uint64))
     return np.where(counts > 0, np.where(out == 0, np.uint64(1), out), np.uint64(0))
+
+
+def run_hashes(words: Words, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """One 64-bit hash for each run of words starts[i]:ends[i]."""
+    n = len(words.hashes)
+    sums = np.zeros(n + 1, np.uint64)
+    np.cumsum(words.hashes * _power_table(_BASE, n), dtype=np.uint64, out=sums[1:])
+    return mix((sums[ends] - sums[starts]) * _power_table(_INVERSE, n + 1)[starts] + (ends - starts).astype(np.uint64))

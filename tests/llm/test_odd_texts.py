@@ -16,8 +16,8 @@ import pyarrow as pa
 import pytest
 
 from adtally.llm import secret_scan
+from adtally.llm.chunk_dedup import repeated_passages
 from adtally.llm.minhash_dedup import near_duplicates
-from adtally.llm.passage_dedup import repeated_passages
 from adtally.llm.words import GROUP_BYTES, shingles, word_groups
 
 
@@ -67,4 +67,4 @@ def test_short_text_after_a_very_long_one(spark):
     long_text = "word " * (GROUP_BYTES // 5 + 10)
     table = spark.createDataFrame([(1, long_text), (2, "a b"), (3, "a b")], "doc_id long, text string").coalesce(1)
     assert {r.doc_id: r.component_id for r in near_duplicates(table).collect()} == {1: 1, 2: 2, 3: 2}
-    assert all(r.doc_id == 1 for r in repeated_passages(table).collect())
+    assert [(r.doc_id, r.start_word, r.kept_start_word) for r in repeated_passages(table).collect()] == [(1, 50, 0)]
