@@ -56,13 +56,15 @@ def rollup_partials(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # --- intake -----------------------------------------------------------------
 
-def ingest_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
+def ingest_batches(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Each request body split into one row per element with its position.
 
-    `adtally.operators.intake.receipts` gives the matching count per request
-    (0 for an empty array or a body that is not an array).
+    Also writes one receipt per request (`receipts/`: request_id, received_at
+    and its number of events, 0 for an empty array or a body that is no array).
     """
-    return intake.split_requests(requests(spark, tables_dir))
+    reqs = requests(spark, tables_dir)
+    intake.receipts(reqs).write.mode("errorifexists").parquet(f"{out_dir or new_run_dir(spark, 'ingest')}/receipts")
+    return intake.split_requests(reqs)
 
 
 def validate_intake(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -199,13 +201,14 @@ def campaign_daily(spark: SparkSession, tables_dir: str, date_from=None, date_to
 
     Writes partitioned by event_date, replacing only the rebuilt days.  A day
     that no longer has facts is replaced by one row without a campaign, which
-    readers of the folder leave out as this function does.
+    `tables.read_rollup` leaves out.
     """
-    out_dir = out_dir or new_run_dir(spark, "campaign-daily")
     daily = daily_from_facts(reports.filter_dates(landed_events(spark, tables_dir), date_from, date_to))
-    stored = reports.filter_dates(tables.read_rollup(spark, out_dir), date_from, date_to).select("event_date").distinct()
-    # At most one row per calendar day; read first, as the folder is written next.
-    days = [(r.event_date,) for r in stored.collect()]
+    days = []
+    if out_dir is not None:      # at most one row per calendar day; read first, as the folder is written next
+        stored = reports.filter_dates(tables.read_rollup(spark, out_dir), date_from, date_to)
+        days = [(r.event_date,) for r in stored.select("event_date").distinct().collect()]
+    out_dir = out_dir or new_run_dir(spark, "campaign-daily")
     if days:
         emptied = spark.createDataFrame(days, "event_date date").join(daily.select("event_date").distinct(), "event_date", "left_anti")
         daily = daily.unionByName(emptied.select("event_date", *(
@@ -213,7 +216,7 @@ def campaign_daily(spark: SparkSession, tables_dir: str, date_from=None, date_to
             for f in daily.schema if f.name != "event_date")))
     (daily.hint("rebalance", "event_date").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("event_date").parquet(out_dir))
-    return tables.read_rollup(spark, out_dir).where(F.col("campaign_id").isNotNull())
+    return tables.read_rollup(spark, out_dir)
 
 
 def _table_head(spark: SparkSession, table_root: str | None, name: str, source: str):

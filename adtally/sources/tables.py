@@ -45,9 +45,12 @@ def read_facts(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_rollup(spark: SparkSession, path: str) -> DataFrame:
-    """Rollup rows, partial or merged, in table order."""
+    """Rollup rows, partial or merged, in table order.
+
+    A row without a campaign only marks a day that a rebuild left empty.
+    """
     schema = T.StructType(ROLLUP.fields + [LOAD_ID])
-    return _read(spark, path, schema).select(*ROLLUP_COLUMNS)
+    return _read(spark, path, schema).select(*ROLLUP_COLUMNS).where("campaign_id is not null")
 
 
 def read_rollup_loads(spark: SparkSession, path: str) -> DataFrame:

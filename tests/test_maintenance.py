@@ -8,7 +8,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from adtally.plans import jobs
+from adtally.plans import jobs, reports
 from adtally.sources import tables, versions
 from tests.conftest import data_dir
 
@@ -89,3 +89,23 @@ def test_daily_rebuild_replaces_only_the_rebuilt_days(spark, scratch_dir):
     assert files("2026-03-10") == kept_before and kept_before
     assert files("2026-03-20") != rebuilt_before and files("2026-03-20")
     assert rows(again) == full
+
+
+def test_day_emptied_by_a_rebuild_leaves_no_campaign(spark, scratch_dir):
+    folder, out = data_dir("sf0.001"), f"{scratch_dir}/daily"
+    jobs.campaign_daily(spark, folder, out_dir=out)
+    facts = jobs.landed_events(spark, folder)
+    day = facts.first().event_date
+    facts.where(facts.event_date != day).write.parquet(f"{scratch_dir}/facts/landed_events.parquet")
+    jobs.campaign_daily(spark, f"{scratch_dir}/facts", date_from=day, date_to=day, out_dir=out)
+    stored = tables.read_rollup(spark, out)
+    assert stored.where(stored.event_date == day).count() == 0 < stored.count()
+    assert all(r.campaign_id is not None for r in reports.campaign_report(stored).collect())
+
+
+def test_ingest_writes_the_events_per_request(spark, scratch_dir):
+    folder = data_dir("odd")
+    events = jobs.ingest_batches(spark, folder, scratch_dir)
+    receipts = spark.read.parquet(f"{scratch_dir}/receipts")
+    assert receipts.count() == jobs.requests(spark, folder).count()
+    assert receipts.groupBy().sum("events").first()[0] == events.count()
