@@ -22,7 +22,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from adtally.llm.collocations import frequent_marks, marked
-from adtally.llm.storage import Scratch
 from adtally.llm.words import Words, run_hashes, word_groups
 
 SEPARATORS = b" \t\n\r"
@@ -84,6 +83,27 @@ def _runs(table: np.ndarray, reach: int, size: int):
     return runs
 
 
+def _repeats(size: int):
+    """Repeated occurrences with the kept one of their run; rows come sorted by run, doc_id and place."""
+    columns = ["run", "doc_id", "place"]
+
+    def repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        kept = None           # the first occurrence of the run that the last batch ended with
+        for batch in batches:
+            rows = np.stack([batch.column(c).to_numpy() for c in columns])
+            if kept is not None:
+                rows = np.concatenate([kept, rows], axis=1)
+            if rows.shape[1]:
+                first = np.arange(rows.shape[1])
+                first[1:][rows[0, 1:] == rows[0, :-1]] = 0
+                first = rows[:, np.maximum.accumulate(first)]
+                kept = first[:, -1:]
+                again = (rows[1] != first[1]) | (rows[2] - first[2] >= size)
+                yield pa.RecordBatch.from_arrays([pa.array(x[again]) for x in (rows[1], rows[2], first[1], first[2])],
+                                                 ["doc_id", "place", "kept_doc_id", "kept_place"])
+    return repeats
+
+
 def repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
     """Passages of `docs` (columns doc_id, text; others are ignored) that repeat earlier text.
 
@@ -100,19 +120,16 @@ def repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
     """
     if min_words < GEAR_WORDS:
         raise ValueError(f"min_words must be at least {GEAR_WORDS}")
-    scratch = Scratch(docs.sparkSession, "repeated-passages")
     reach = max(1, (min_words - GEAR_WORDS) // 6)
     # The upper half of a word's place tells texts of the same id apart.
     texts = docs.where("doc_id is not null and text is not null").select(
         F.col("doc_id").cast("long").alias("doc_id"), F.shiftleft(F.xxhash64("text").bitwiseAND((1 << 31) - 1), 32).alias("text_key"), "text")
     repeated = (texts.select("text").mapInArrow(_digests(reach), "key long, n long")
                 .groupBy("key").agg(F.sum("n").alias("n")).where("n > 1").select("key"))
-    runs = scratch.write(texts.mapInArrow(_runs(frequent_marks(repeated), reach, min_words), "run long, doc_id long, place long"), "runs")
-    kept = (runs.groupBy("run").agg(F.min(F.struct("doc_id", "place")).alias("kept"), F.max(F.struct("doc_id", "place")).alias("last"))
-            .where("kept <> last").select("run", F.col("kept.doc_id").alias("kept_doc_id"), F.col("kept.place").alias("kept_place")))
-    found = (runs.join(kept, "run")
-             .where((F.col("doc_id") != F.col("kept_doc_id")) | (F.abs(F.col("place") - F.col("kept_place")) >= min_words))
-             .select("doc_id", "place", "kept_doc_id", "kept_place"))
+    runs = texts.mapInArrow(_runs(frequent_marks(repeated), reach, min_words), "run long, doc_id long, place long")
+    # The occurrences of a run pass through one task in order, which holds only the first of them.
+    found = (runs.repartition("run").sortWithinPartitions("run", "doc_id", "place")
+             .mapInArrow(_repeats(min_words), "doc_id long, place long, kept_doc_id long, kept_place long"))
     order = Window.partitionBy("doc_id").orderBy("place")
     apart = F.coalesce(F.col("place") - F.lag("place").over(order) > min_words, F.lit(True))
     word = (1 << 32) - 1
