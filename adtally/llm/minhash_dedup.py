@@ -272,10 +272,9 @@ def one_per_group(docs: DataFrame, shingle_words: int = 5, percent: int = 80) ->
     first = groups.where("group_key is not null").groupBy("group_key").agg(F.min(order).alias("row"))
     stay = (first.select(F.col("row.doc_id").alias("stay_id"), F.col("row.text_key").alias("stay_key"), F.lit(True).alias("single"))
             .union(groups.where("group_key is null").select("doc_id", "text_key", F.lit(False)).distinct()))
-    text_key, doc_id = F.xxhash64(docs["text"]), docs["doc_id"].cast("long")
-    joined = docs.join(stay, (text_key == F.col("stay_key")) & doc_id.eqNullSafe(F.col("stay_id")))
+    # The columns stay inside a struct, so that their names can't clash with those used here.
+    row = docs.select(F.struct("*").alias("row"))
+    joined = row.join(stay, (F.xxhash64("row.text") == F.col("stay_key")) & F.col("row.doc_id").cast("long").eqNullSafe(F.col("stay_id")))
     # Repeated rows of the document that stays share its id and text.
     place = F.row_number().over(Window.partitionBy("stay_key", "stay_id").orderBy("stay_key"))
-    own = [docs[c] for c in docs.columns]
-    return (joined.select(F.struct(*own).alias("row"), (~F.col("single") | (place == 1)).alias("stays"))
-            .where("stays").select("row.*"))
+    return joined.select("row", (~F.col("single") | (place == 1)).alias("stays")).where("stays").select("row.*")

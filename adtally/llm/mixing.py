@@ -96,7 +96,8 @@ def solve_exponents(sizes: DataFrame, targets: DataFrame, scratch: Scratch, most
                                           high.alias("high"), solved.alias("solved")), "exponents")
         if state.where("not solved and high - low > 1e-9").isEmpty():
             break
-    return state.select("source_key", "exponent")
+    # Sums of doubles depend on the order of tasks; their last digits must not decide about a copy.
+    return state.select("source_key", F.round("exponent", 9).alias("exponent"))
 
 
 def _whole_copies(most_copies: int):
@@ -173,10 +174,11 @@ def mixed_documents(docs: DataFrame, total_share: float = 1.5, most_copies: int
     copies = (mix_sources(docs, total_share, most_copies).groupBy("doc_id", "text_key")
               .agg(F.sum("copies").alias("copies"), F.count("*").alias("rows"))
               .select(F.col("doc_id").alias("mix_id"), F.col("text_key").alias("mix_key"), "copies", "rows"))
-    joined = docs.join(copies, (F.xxhash64(docs["text"]) == F.col("mix_key"))
-                       & docs["doc_id"].cast("long").eqNullSafe(F.col("mix_id")))
+    # The columns stay inside a struct, so that their names can't clash with those used here.
+    row = docs.select(F.struct("*").alias("row"))
+    joined = row.join(copies, (F.xxhash64("row.text") == F.col("mix_key")) & F.col("row.doc_id").cast("long").eqNullSafe(F.col("mix_id")))
     # Repeated rows share their copies.
     place = F.row_number().over(Window.partitionBy("mix_key", "mix_id").orderBy("mix_key"))
     own = F.floor(F.col("copies") / F.col("rows")) + F.when(place <= F.col("copies") % F.col("rows"), 1).otherwise(0)
-    return (joined.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"), own.cast("int").alias("times"))
+    return (joined.select("row", own.cast("int").alias("times"))
             .where("times > 0").select("row", F.explode(F.array_repeat(F.lit(0), F.col("times")))).select("row.*"))

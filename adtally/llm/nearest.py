@@ -6,9 +6,10 @@
    boundary, also to those of other centroids almost as near.
 3. A query walks the centroid graph and selects the lists whose centroids are
    within a ratio of the nearest one's distance.  The ratio is the smallest
-   that reaches the wanted recall on sample queries with known neighbours.
+   that reaches the wanted recall on sample queries with known neighbours.  If
+   these lists hold too few rows, the next nearest ones are added.
 4. Lists meet their queries in one shuffle.  Each returns its best per query,
-   and these are merged.  Long lists are dealt into blocks.
+   and these are merged.  Long lists and their queries are dealt into blocks.
 """
 
 from __future__ import annotations
@@ -31,6 +32,7 @@ NEIGHBOURS = 24          # edges per centroid in the graph
 BOUNDARY = 1.02          # a vector is also listed with centroids within this ratio of its nearest
 COPIES = 3               # lists that may hold a vector
 BLOCK = 20_000           # rows of a list that one task compares
+ASKED = 5_000            # with at most about this many queries
 RECALL = 0.97            # recall wanted on the sample queries
 RATIOS = np.arange(1.0, 3.01, 0.02)
 
@@ -117,10 +119,21 @@ def calibrated_ratio(graph: CentroidGraph, sample: np.ndarray, k: int, queries:
     return float(above[0]) if len(above) else float("inf")
 
 
-def _assign(graph: CentroidGraph, ratio: float, copies: int | None, length: int):
+def enough_lists(graph: CentroidGraph, vector: np.ndarray, lists: np.ndarray, rows: np.ndarray, least: int) -> np.ndarray:
+    """`lists`, or the nearest ones that hold `least` rows together if they hold fewer."""
+    if rows[lists].sum() >= least:
+        return lists
+    nearest = np.argsort(((graph.centroids - vector) ** 2).sum(axis=1), kind="stable")
+    return np.union1d(lists, nearest[:np.searchsorted(np.cumsum(rows[nearest]), least) + 1])
+
+
+def _assign(graph: CentroidGraph, ratio: float, copies: int | None, length: int, rows_held: np.ndarray | None = None, least: int = 0):
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            lists = [graph.within(v, ratio)[0][:copies] for v in matrix(batch.column("vector"), length)]
+            vectors = matrix(batch.column("vector"), length)
+            lists = [graph.within(v, ratio)[0][:copies] for v in vectors]
+            if rows_held is not None:
+                lists = [enough_lists(graph, v, own, rows_held, least) for v, own in zip(vectors, lists, strict=True)]
             rows = pa.array(np.repeat(np.arange(len(lists)), [len(x) for x in lists]), pa.int64())
             yield pa.RecordBatch.from_arrays(
                 [batch.column("vec_id").take(rows), batch.column("vector").take(rows),
@@ -181,12 +194,22 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 10, id_col
 
     listed = f"vec_id long, vector {dict(vectors.dtypes)[vector_col]}, list long"
     placed = scratch.write(rows.mapInArrow(_assign(graph, BOUNDARY, COPIES, length), listed), "lists")
-    asked = rows.where(is_query).mapInArrow(_assign(graph, ratio, None, length), listed)
-    blocks = placed.groupBy("list").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-    placed = placed.join(blocks, "list").withColumn("block", F.pmod(F.xxhash64("vec_id"), "blocks").cast("int"))
-    asked = (asked.join(blocks.select(F.col("list"), F.sequence(F.lit(0), F.col("blocks") - 1).alias("all")), "list")
-             .select("vec_id", "vector", "list", F.explode("all").alias("block")))
-    placed = placed.select("vec_id", "vector", "list", "block")
+    sizes = placed.groupBy("list").agg(F.count("*").alias("rows"), F.count_distinct("vec_id").alias("ids"))
+    held = np.zeros(lists, np.int64)
+    for size in sizes.collect():         # one row for each list
+        held[size["list"]] = size["ids"]
+    # A row lies in up to COPIES lists, and the query's own row doesn't count.
+    asked = scratch.write(rows.where(is_query).mapInArrow(_assign(graph, ratio, None, length, held, COPIES * (k + 1)), listed), "queries")
+    blocks = sizes.join(asked.groupBy("list").agg(F.count("*").alias("asked")), "list").select(
+        "list", F.ceil(F.col("rows") / BLOCK).cast("int").alias("blocks"), F.ceil(F.col("asked") / ASKED).cast("int").alias("parts"))
+
+    def dealt(table: DataFrame, own: str, other: str) -> DataFrame:
+        """Each row in its own block by id, once for every block of the other side."""
+        return (table.join(blocks, "list").withColumn(own, F.pmod(F.xxhash64("vec_id"), own).cast("int"))
+                .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
+                .select("vec_id", "vector", "list", F.struct("blocks", "parts").alias("block")))
+
+    placed, asked = dealt(placed, "blocks", "parts"), dealt(asked, "parts", "blocks")
     best = (asked.groupBy("list", "block").cogroup(placed.groupBy("list", "block"))
             .applyInPandas(_search(k, length), "query_id long, vec_id long, score double"))
     best = best.groupBy("query_id", "vec_id").agg(F.min("score").alias("score"))
