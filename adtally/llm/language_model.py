@@ -340,7 +340,7 @@ def score_documents(docs: DataFrame, training: Column) -> DataFrame:
                         F.coalesce(training, F.lit(False)).alias("training"))
     counted = scratch.write(
         texts.select("text", "training").mapInArrow(_count_words, "opening boolean, key long, word binary, c long")
-        .groupBy("opening", "key").agg(F.min("word").alias("word"), F.sum("c").alias("c")), "vocabulary")
+        .groupBy("opening", "key", "word").agg(F.sum("c").alias("c")), "vocabulary")
     train_tokens, distinct = counted.where("not opening").agg(F.coalesce(F.sum("c"), F.lit(0)), F.count_if(F.col("c") > 0)).first()
 
     # The subtrees, with all bytes that are ever to be scored; those not seen in training weigh nothing.
