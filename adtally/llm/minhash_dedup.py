@@ -12,10 +12,12 @@ reaches a threshold, and every group of linked documents gets one id.
    (uniform prior) decides: a pair is dropped once the chance that it reaches
    the threshold falls below `miss`.  Survivors are confirmed on their full
    shingle sets.
-3. Each class is first compared with the smallest one of its bucket.  Classes
-   that these links leave apart are then compared with the rest of their
-   bucket, in blocks of bounded size; one link between two parts is enough, so
-   a task returns links that join parts, never all pairs.
+3. Each class is first compared with the smallest one of its bucket.  Buckets
+   that these links leave in several parts are then compared throughout, in
+   blocks.  Signatures go first; only members that some other part may still
+   link with bring their texts, in blocks bounded by rows and bytes.  One link
+   between two parts is enough, so a task returns links that join parts, never
+   all pairs.
 4. Connected components of the confirmed links are the groups.
 """
 
@@ -38,7 +40,8 @@ from adtally.llm.words import mix, sequence_hashes, shingles, word_groups
 BANDS, ROWS = 32, 6
 HASHES = BANDS * ROWS
 BATCH = 32                # signature values compared between two decisions
-BLOCK = 2048              # bucket members compared within one task at once
+BLOCK = 2048              # bucket members compared within one task at once,
+BLOCK_BYTES = 32 << 20    # and bytes of their texts
 
 SKETCH = ("doc_id long, text_key long, class long, n_shingles long, bands array<long>, signature binary")
 
@@ -161,27 +164,59 @@ def _confirm(shingle_words: int, percent: int):
     return confirm
 
 
+def _across(group: pa.Table, parts: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Each row of a block with the rows of the other block that lie in other parts, every pair once.
+
+    `parts` may change between two rows.  Most members usually lie in one
+    part, so that one is compared from the outside.
+    """
+    block, classes = group.column("block").to_numpy(), group.column("class").to_numpy()
+    low, high = group.column("low")[0].as_py(), group.column("high")[0].as_py()
+    rows, columns = np.flatnonzero(block == low), np.flatnonzero(block == high)
+    if not len(rows):
+        return
+    names, sizes = np.unique(parts[rows], return_counts=True)
+    largest = parts == names[np.argmax(sizes)]
+    for x in rows:
+        if low == high and largest[x]:
+            continue
+        other = columns[parts[columns] != parts[x]]
+        if low == high:
+            other = other[largest[other] | (classes[other] > classes[x])]
+        if len(other):
+            yield x, other
+
+
+def _open_members(percent: int, miss: float):
+    """Members of two blocks of a bucket whose signatures leave a link with another part possible."""
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for group in sorted_groups(batches, ["key", "low", "high"]):
+            parts = group.column("part").to_numpy()
+            if (parts == parts[0]).all():
+                continue
+            signatures = byte_rows(group.column("signature"), HASHES)
+            is_open = np.zeros(len(parts), bool)
+            for x, other in _across(group, parts):
+                if is_open[x]:
+                    other = other[~is_open[other]]
+                alive = compare(np.broadcast_to(signatures[x], (len(other), HASHES)), signatures[other], percent, miss)[0]
+                is_open[other[alive]] = True
+                is_open[x] |= len(alive) > 0
+            yield from group.select(["key", "class", "part"]).filter(pa.array(is_open)).combine_chunks().to_batches()
+    return search
+
+
 def _join_parts(shingle_words: int, percent: int, miss: float):
     """Confirmed links between the parts of a bucket, among the pairs of two of its blocks."""
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in sorted_groups(batches, ["key", "low", "high"]):
             classes, parts = group.column("class").to_numpy(), group.column("part").to_numpy().copy()
-            block = group.column("block").to_numpy()
-            low, high = group.column("low")[0].as_py(), group.column("high")[0].as_py()
             if (parts == parts[0]).all():
                 continue
             signatures = byte_rows(group.column("signature"), HASHES)
             sets = list(_sets(group.column("text"), shingle_words))
-            rows, columns = np.flatnonzero(block == low), np.flatnonzero(block == high)
-            names, sizes = np.unique(parts[rows], return_counts=True)
-            largest = parts == names[np.argmax(sizes)]
             found = []
-            for x in rows:
-                other = columns[parts[columns] != parts[x]]
-                if low == high:   # each pair once; those with the largest part from the other member
-                    other = other[:0] if largest[x] else other[largest[other] | (classes[other] > classes[x])]
-                if not len(other):
-                    continue
+            for x, other in _across(group, parts):
                 alive, matches = compare(np.broadcast_to(signatures[x], (len(other), HASHES)), signatures[other],
                                          percent, miss)
                 for y in other[alive[np.argsort(-matches, kind="stable")]]:
@@ -194,6 +229,14 @@ def _join_parts(shingle_words: int, percent: int, miss: float):
     return search
 
 
+def _block_pairs(members: DataFrame) -> DataFrame:
+    """Members of each bucket dealt into its number of `blocks`, so that every two blocks meet in one task."""
+    return (members.withColumn("block", F.pmod(F.xxhash64("class"), "blocks").cast("int"))
+            .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+            .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")}).drop("other", "blocks")
+            .repartition("key", "low", "high").sortWithinPartitions("key", "low", "high"))
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80, miss: float = 1e-5) -> DataFrame:
     """The near-duplicate group of every row of `docs` (columns doc_id, text; others are ignored).
 
@@ -240,14 +283,15 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
     placed = (members.where("n > 2").join(parts, "class", "left")
               .select("key", "class", "n", F.coalesce("component", "class").alias("part")))
     divided = placed.groupBy("key").agg(F.min("part").alias("p"), F.max("part").alias("q")).where("p <> q").select("key")
-    blocks = F.ceil(F.col("n") / BLOCK).cast("int")
-    rows = (placed.join(divided, "key").join(bodies, "class")
-            .withColumn("block", F.pmod(F.xxhash64("class"), blocks).cast("int"))
-            .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
-            .select("key", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
-                    "block", "class", "part", "signature", "text"))
+    signed = (placed.join(divided, "key").join(bodies.select("class", "signature"), "class")
+              .withColumn("blocks", F.ceil(F.col("n") / BLOCK).cast("int")).drop("n"))
+    still_open = scratch.write(
+        _block_pairs(signed).mapInArrow(_open_members(percent, miss), "key long, class long, part long"), "open").distinct()
+    lengths = still_open.join(bodies.select("class", F.octet_length("text").alias("bytes")), "class")
+    blocks = lengths.groupBy("key").agg(
+        F.greatest(F.ceil(F.count("*") / BLOCK), F.ceil(F.sum("bytes") / BLOCK_BYTES)).cast("int").alias("blocks"))
     joining = scratch.write(
-        rows.repartition("key", "low", "high").sortWithinPartitions("key", "low", "high")
+        _block_pairs(still_open.join(blocks, "key").join(bodies, "class"))
         .mapInArrow(_join_parts(shingle_words, percent, miss), "a long, b long"), "part-links")
     parts = connected_components(parts.select(F.col("class").alias("a"), F.col("component").alias("b")).union(joining), scratch)
 
