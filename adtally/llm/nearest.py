@@ -1,13 +1,16 @@
 """Approximate nearest neighbours through balanced posting lists.
 
 1. Centroids are fitted to a bounded sample by k-means with a penalty on full
-   clusters, and joined into a neighbour graph that fits in memory.
+   clusters.  A larger table needs more lists than one such fit can give: each
+   cluster's part of a larger sample is then clustered again in a task of its
+   own.  All centroids are joined into a neighbour graph that fits in memory.
 2. Every vector goes to the posting list of its nearest centroid and, near a
    boundary, also to those of other centroids almost as near.
 3. A query walks the centroid graph and selects the lists whose centroids are
    within a ratio of the nearest one's distance.  The ratio is the smallest
-   that reaches the wanted recall on sample queries with known neighbours.  If
-   these lists hold too few rows, the next nearest ones are added.
+   that reaches the wanted recall on sample queries, whose true neighbours are
+   found in one pass over the table.  If these lists hold too few rows, the next
+   nearest ones are added.
 4. Lists meet their queries in one shuffle.  Each returns its best per query,
    and these are merged.  Long lists and their queries are dealt into blocks.
 """
@@ -25,9 +28,13 @@ from pyspark.sql import functions as F
 from adtally.llm.storage import Scratch
 from adtally.llm.vectors import matrix, usable, usual_length
 
-SAMPLE = 20_000          # vectors the centroids and the ratio are fitted to
-LIST_ROWS = 400          # vectors a list should hold, as long as the sample allows
-MOST_LISTS = 1_000
+SAMPLE = 20_000          # vectors that one task fits centroids to
+FITTED = 1_000           # centroids fitted to them at most
+LIST_ROWS = 400          # vectors a list should hold, up to MOST_LISTS
+MOST_LISTS = 1 << 16     # centroids that every task holds: 34 MB for 64 dimensions, and as much for their graph
+SAMPLED = 20             # vectors sampled for each list
+DOORS = 128              # one of so many centroids is a start of every walk
+CALIBRATED = 200         # sample queries the ratio is fitted to
 NEIGHBOURS = 24          # edges per centroid in the graph
 BOUNDARY = 1.02          # a vector is also listed with centroids within this ratio of its nearest
 COPIES = 3               # lists that may hold a vector
@@ -59,18 +66,56 @@ def balanced_centroids(sample: np.ndarray, k: int, steps: int = 12) -> np.ndarra
     return centroids
 
 
+def _nearest_cell(centroids: np.ndarray, length: int):
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            cells = distances(matrix(batch.column("vector"), length), centroids).argmin(axis=1)
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(cells)], [*batch.schema.names, "cell"])
+    return place
+
+
+def finer_centroids(rows: DataFrame, centroids: np.ndarray, lists: int, total: int, scratch: Scratch) -> np.ndarray:
+    """About `lists` centroids, fitted within the clusters of the given ones to SAMPLED vectors each.
+
+    The part of a crowded cluster is dealt into blocks of about SAMPLE vectors,
+    so that no task holds more, and each block gets its share of centroids.
+    """
+    def fit(part: pd.DataFrame) -> pd.DataFrame:
+        vectors = np.unique(np.stack(part["vector"]).astype(np.float64), axis=0)
+        return pd.DataFrame({"vector": list(balanced_centroids(vectors, -(-len(vectors) // SAMPLED)))})
+
+    parts = 1 << 40
+    key = F.xxhash64("vector")
+    sample = scratch.write(
+        rows.select("vector", key.alias("key")).where(F.pmod("key", F.lit(parts)) < int(parts * min(1, lists * SAMPLED / total)))
+        .dropDuplicates(["key"])
+        .mapInArrow(_nearest_cell(centroids, centroids.shape[1]), f"vector {dict(rows.dtypes)['vector']}, key long, cell long"), "sample")
+    blocks = sample.groupBy("cell").agg(F.ceil(F.count("*") / SAMPLE).alias("blocks"))
+    fitted = (sample.join(blocks, "cell").withColumn("block", F.pmod(F.xxhash64("key"), "blocks"))
+              .groupBy("cell", "block").applyInPandas(fit, "vector array<double>").toArrow())
+    return np.unique(matrix(fitted.column("vector"), centroids.shape[1]), axis=0) if fitted.num_rows else centroids
+
+
 class CentroidGraph:
     """Centroids, each joined to its nearest ones in both directions and along a ring through all."""
 
     def __init__(self, centroids: np.ndarray):
         self.centroids, k = centroids, len(centroids)
-        near = distances(centroids, centroids).argsort(axis=1, kind="stable")[:, 1:NEIGHBOURS + 1]
+        near = np.concatenate([self._neighbours(start) for start in range(0, k, 512)])
+        self.doors = np.arange(0, k, DOORS)
         edges = [set(row.tolist()) | {(i + 1) % k, (i - 1) % k} for i, row in enumerate(near)]
         for i, row in enumerate(near):
             for j in row.tolist():
                 edges[j].add(i)
         self.edges = [np.array(sorted(e - {i}), np.int64) for i, e in enumerate(edges)]
 
+    def _neighbours(self, start: int) -> np.ndarray:
+        """The nearest other centroids of 512 of them."""
+        d = distances(self.centroids[start:start + 512], self.centroids)
+        d[np.arange(len(d)), np.arange(start, start + len(d))] = np.inf
+        most = min(NEIGHBOURS, len(self.centroids) - 1)
+        return np.argpartition(d, most - 1, axis=1)[:, :most] if most else np.zeros((len(d), 0), np.int64)
+
     def within(self, vector: np.ndarray, ratio: float) -> tuple[np.ndarray, np.ndarray]:
         """Centroids found within `ratio` of the nearest one's distance, nearest first, and their distances.
 
@@ -79,8 +124,8 @@ class CentroidGraph:
         """
         seen = np.zeros(len(self.centroids), bool)
         found, far, best = [], [], np.inf
-        frontier = np.array([0])
-        seen[0] = True
+        frontier = self.doors
+        seen[frontier] = True
         while len(frontier):
             gap = self.centroids[frontier] - vector
             d = np.sqrt((gap * gap).sum(axis=1))
@@ -103,17 +148,38 @@ class CentroidGraph:
         return found[order], far[order]
 
 
-def calibrated_ratio(graph: CentroidGraph, sample: np.ndarray, k: int, queries: int = 200) -> float:
-    """The smallest ratio at which `queries` sample rows find RECALL of their k nearest other sample rows."""
-    lists = [graph.within(v, BOUNDARY)[0][:COPIES] for v in sample]
-    step = max(1, len(sample) // queries)
+def _nearest_of_task(queries: np.ndarray, k: int):
+    """The k nearest vectors of a task for each query, copies of the query left out."""
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        far, near = np.full((len(queries), k), np.inf), np.zeros((len(queries), k, queries.shape[1]))
+        equal = 1e-12 * (queries * queries).sum(axis=1)[:, None]
+        for batch in batches:
+            if batch.num_rows:
+                vectors = matrix(batch.column("vector"), queries.shape[1])
+                d = distances(queries, vectors)
+                d[d <= equal] = np.inf
+                at = np.argpartition(d, min(k, len(vectors)) - 1, axis=1)[:, :k]
+                far = np.concatenate([far, np.take_along_axis(d, at, 1)], axis=1)
+                near = np.concatenate([near, vectors[at]], axis=1)
+                best = np.argsort(far, axis=1, kind="stable")[:, :k]
+                far, near = np.take_along_axis(far, best, 1), np.take_along_axis(near, best[:, :, None], 1)
+        query, place = np.nonzero(np.isfinite(far))
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(query), pa.array(far[query, place]), pa.array(list(near[query, place]), pa.list_(pa.float64()))],
+            ["query", "distance", "vector"])
+    return search
+
+
+def calibrated_ratio(graph: CentroidGraph, queries: np.ndarray, rows: DataFrame, k: int) -> float:
+    """The smallest ratio at which `queries` find RECALL of their k nearest rows, copies of the query left out."""
+    order = F.row_number().over(Window.partitionBy("query").orderBy("distance", "vector"))
+    near = (rows.select("vector").mapInArrow(_nearest_of_task(queries, k), "query long, distance double, vector array<double>")
+            .withColumn("place", order).where(F.col("place") <= k).select("query", "vector").toArrow())
+    nearest = [np.sqrt(((graph.centroids - q) ** 2).sum(axis=1).min()) for q in queries]
     needed = []
-    for i in range(0, len(sample), step):
-        d = distances(sample[i:i + 1], sample)[0]
-        d[i] = np.inf
-        to_centroid = np.sqrt(((graph.centroids - sample[i]) ** 2).sum(axis=1))
-        for j in np.argsort(d, kind="stable")[:min(k, len(sample) - 1)]:
-            needed.append(to_centroid[lists[j]].min() / max(to_centroid.min(), 1e-300))
+    for i, v in zip(near.column("query").to_pylist(), matrix(near.column("vector"), queries.shape[1]), strict=True):
+        lists = graph.centroids[graph.within(v, BOUNDARY)[0][:COPIES]]
+        needed.append(np.sqrt(((lists - queries[i]) ** 2).sum(axis=1).min()) / max(nearest[i], 1e-300))
     wanted = np.quantile(needed, RECALL) if needed else 1.0
     above = RATIOS[RATIOS >= wanted]
     return float(above[0]) if len(above) else float("inf")
@@ -188,9 +254,12 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 10, id_col
     # Equal vectors would hide how the others lie, so the sample holds distinct ones, in hash order.
     sample = matrix(rows.select("vector").distinct().orderBy(F.xxhash64("vector")).limit(SAMPLE).toArrow()
                     .column("vector"), length)
-    lists = int(min(MOST_LISTS, max(1, total // LIST_ROWS), max(1, len(sample) // 4)))
-    graph = CentroidGraph(balanced_centroids(sample, lists))
-    ratio = calibrated_ratio(graph, sample[:5_000], k)
+    wanted = min(MOST_LISTS, max(1, total // LIST_ROWS))
+    centroids = balanced_centroids(sample, int(min(FITTED, wanted, max(1, len(sample) // 4))))
+    if wanted > FITTED:
+        centroids = finer_centroids(rows, centroids, wanted, total, scratch)
+    lists, graph = len(centroids), CentroidGraph(centroids)
+    ratio = calibrated_ratio(graph, sample[:CALIBRATED], rows, k)
 
     listed = f"vec_id long, vector {dict(vectors.dtypes)[vector_col]}, list long"
     placed = scratch.write(rows.mapInArrow(_assign(graph, BOUNDARY, COPIES, length), listed), "lists")
