@@ -33,7 +33,6 @@ FITTED = 1_000           # centroids fitted to them at most
 LIST_ROWS = 400          # vectors a list should hold, up to MOST_LISTS
 MOST_LISTS = 1 << 16     # centroids that every task holds: 34 MB for 64 dimensions, and as much for their graph
 SAMPLED = 20             # vectors sampled for each list
-DOORS = 128              # one of so many centroids is a start of every walk
 CALIBRATED = 200         # sample queries the ratio is fitted to
 NEIGHBOURS = 24          # edges per centroid in the graph
 BOUNDARY = 1.02          # a vector is also listed with centroids within this ratio of its nearest
@@ -97,12 +96,16 @@ def finer_centroids(rows: DataFrame, centroids: np.ndarray, lists: int, total: i
 
 
 class CentroidGraph:
-    """Centroids, each joined to its nearest ones in both directions and along a ring through all."""
+    """Centroids, each joined to its nearest ones in both directions and along a ring through all.
 
-    def __init__(self, centroids: np.ndarray):
+    Walks start at the centroids nearest to `starts`, which should lie in all
+    parts of the data, or at the first centroid.
+    """
+
+    def __init__(self, centroids: np.ndarray, starts: np.ndarray | None = None):
         self.centroids, k = centroids, len(centroids)
         near = np.concatenate([self._neighbours(start) for start in range(0, k, 512)])
-        self.doors = np.arange(0, k, DOORS)
+        self.doors = np.unique([0] if starts is None else [distances(s[None], centroids).argmin() for s in starts])
         edges = [set(row.tolist()) | {(i + 1) % k, (i - 1) % k} for i, row in enumerate(near)]
         for i, row in enumerate(near):
             for j in row.tolist():
@@ -114,7 +117,7 @@ class CentroidGraph:
         d = distances(self.centroids[start:start + 512], self.centroids)
         d[np.arange(len(d)), np.arange(start, start + len(d))] = np.inf
         most = min(NEIGHBOURS, len(self.centroids) - 1)
-        return np.argpartition(d, most - 1, axis=1)[:, :most] if most else np.zeros((len(d), 0), np.int64)
+        return np.argpartition(d, most - 1, axis=1)[:, :most].copy() if most else np.zeros((len(d), 0), np.int64)
 
     def within(self, vector: np.ndarray, ratio: float) -> tuple[np.ndarray, np.ndarray]:
         """Centroids found within `ratio` of the nearest one's distance, nearest first, and their distances.
@@ -255,10 +258,10 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 10, id_col
     sample = matrix(rows.select("vector").distinct().orderBy(F.xxhash64("vector")).limit(SAMPLE).toArrow()
                     .column("vector"), length)
     wanted = min(MOST_LISTS, max(1, total // LIST_ROWS))
-    centroids = balanced_centroids(sample, int(min(FITTED, wanted, max(1, len(sample) // 4))))
+    centroids, coarse = balanced_centroids(sample, int(min(FITTED, wanted, max(1, len(sample) // 4)))), None
     if wanted > FITTED:
-        centroids = finer_centroids(rows, centroids, wanted, total, scratch)
-    lists, graph = len(centroids), CentroidGraph(centroids)
+        centroids, coarse = finer_centroids(rows, centroids, wanted, total, scratch), centroids
+    lists, graph = len(centroids), CentroidGraph(centroids, coarse)
     ratio = calibrated_ratio(graph, sample[:CALIBRATED], rows, k)
 
     listed = f"vec_id long, vector {dict(vectors.dtypes)[vector_col]}, list long"
