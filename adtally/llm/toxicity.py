@@ -1,10 +1,11 @@
-"""Toxicity scores from a small convolutional text classifier, trained with numpy.
+"""Toxicity scores from a small convolutional text classifier, trained on Spark with numpy in the tasks.
 
 Words, lower-cased and without punctuation, are hashed into rows of an
 embedding table.  Filters of several widths slide over the embedded text, each
 keeps its largest value, and a linear layer turns these into a score.
-Training starts from how much more often a bucket occurs in toxic texts.  The
-score is calibrated by language, told from the text's own function words, so
+Training starts from how much more often a bucket occurs in toxic texts.  Every
+labelled text takes part: the texts are dealt to tasks, each goes on from the
+same model in every epoch, and what they changed is averaged.  The score is calibrated by language, told from the text's own function words, so
 that 0.5 is the decision threshold in each.
 """
 
@@ -15,7 +16,8 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adtally.llm.words import NOT_ALPHANUMERIC, word_groups
@@ -24,12 +26,13 @@ BUCKETS = 1 << 16
 DIMENSIONS = 8
 WIDTHS = (1, 2, 3)
 FILTERS = 8                # per width
-SAMPLE = 8_000             # labelled texts used for training, in the driver,
-SAMPLE_BYTES = 100_000_000 # as long as they are no longer than this together
-LONGEST = 1_000_000        # bytes of the longest text used for training
+SHARD_TEXTS = 8_000        # labelled texts that one task trains on,
+SHARDS = 64                # or more, beyond this many tasks
 EPOCHS = 6
 BATCH = 64
 SLICE = 50_000             # words scored at once
+FIXED = 2.0**32            # changes are summed as whole numbers of 1/FIXED, so their order doesn't matter
+STEPS = 1_000              # logits are told apart to 1/STEPS when thresholds are set
 
 # Frequent function words of the languages told apart; a text without any is "other".
 FUNCTION_WORDS = {
@@ -88,126 +91,212 @@ def pooled(model: Model, buckets: np.ndarray) -> np.ndarray:
     return best
 
 
-def train(texts: list[np.ndarray], labels: np.ndarray, language: np.ndarray) -> Model:
-    """Fit a model to hashed texts; the last fifth of them sets the thresholds."""
-    random = np.random.default_rng(1)
-    order = random.permutation(len(texts))
-    fit, held = order[:len(order) - len(order) // 5], order[len(order) - len(order) // 5:]
-    base = np.clip(labels[fit].mean() if len(fit) else 0.1, 0.01, 0.99)
+def _peaks(model: Model, buckets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Per width and filter, the largest value over one text and the word where it is."""
+    best = np.full((len(WIDTHS), FILTERS), -np.inf, np.float32)
+    at = np.zeros((len(WIDTHS), FILTERS), np.int64)
+    for start in range(0, len(buckets), SLICE):
+        part = model.embedding[buckets[start:start + SLICE + max(WIDTHS) - 1]]
+        for n, (width, f) in enumerate(zip(WIDTHS, model.filters, strict=True)):
+            values = (_windows(part, width) @ f)[:SLICE]
+            top = values.argmax(axis=0)
+            value = values[top, np.arange(FILTERS)]
+            at[n] = np.where(value > best[n], start + top, at[n])
+            best[n] = np.maximum(best[n], value)
+    return np.maximum(best, 0), at
 
-    counts = np.zeros((2, BUCKETS), np.float32)
-    for i in fit:
-        counts[labels[i], np.unique(texts[i])] += 1
+
+def untrained(counts: np.ndarray) -> Model:
+    """The model to start from; `counts` has clean and toxic texts per bucket, and all of them in a last column."""
+    random = np.random.default_rng(1)
+    texts = counts[:, BUCKETS].sum()
+    base = np.clip(counts[1, BUCKETS] / texts if texts else 0.1, 0.01, 0.99)
+    clean, toxic = counts[:, :BUCKETS]
     embedding = (0.05 * random.standard_normal((BUCKETS, DIMENSIONS))).astype(np.float32)
-    odds = np.log((counts[1] + 2 * base) / (counts[0] + 2 * (1 - base))) - np.log(base / (1 - base))
-    embedding[:, 0] = np.where(counts.sum(axis=0) > 1, odds, 0)
+    odds = np.log((toxic + 2 * base) / (clean + 2 * (1 - base))) - np.log(base / (1 - base))
+    embedding[:, 0] = np.where(clean + toxic > 1, odds, 0)
     filters = []
     for width in WIDTHS:
         f = (0.1 * random.standard_normal((width * DIMENSIONS, FILTERS))).astype(np.float32)
         f[::DIMENSIONS] += 1 / width
         filters.append(f)
     output = np.append(np.full(len(WIDTHS) * FILTERS, 1 / (len(WIDTHS) * FILTERS)), np.log(base / (1 - base)) - 1).astype(np.float32)
-    model = Model(embedding, tuple(filters), output, np.zeros(len(FUNCTION_WORDS) + 1))
-
-    weights = [*model.filters, model.output]
-    moments = [(np.zeros_like(w), np.zeros_like(w)) for w in weights]
-    step = 0
-    for _ in range(EPOCHS):
-        random.shuffle(fit)
-        for start in range(0, len(fit), BATCH):
-            batch = [i for i in fit[start:start + BATCH] if len(texts[i])]
-            if not batch:
-                continue
-            gradients = [np.zeros_like(w) for w in weights]
-            changes = []
-            for i in batch:
-                words = texts[i]
-                embedded = model.embedding[words]
-                features, peaks = [], []
-                for width, f in zip(WIDTHS, model.filters, strict=True):
-                    values = _windows(embedded, width) @ f
-                    peaks.append(values.argmax(axis=0))
-                    features.append(np.maximum(values[peaks[-1], np.arange(FILTERS)], 0))
-                flat = np.append(np.concatenate(features), np.float32(1))
-                error = 1 / (1 + np.exp(-float(flat @ model.output))) - labels[i]
-                gradients[-1] += error * flat
-                for n, (width, f) in enumerate(zip(WIDTHS, model.filters, strict=True)):
-                    back = error * model.output[n * FILTERS:(n + 1) * FILTERS] * (features[n] > 0)
-                    for k in range(width):   # only the words under each filter's peak learn
-                        at = peaks[n] + k
-                        inside = at < len(words)
-                        rows, part = words[at[inside]], slice(k * DIMENSIONS, (k + 1) * DIMENSIONS)
-                        gradients[n][part][:, inside] += model.embedding[rows].T * back[inside]
-                        changes.append((rows, (f[part][:, inside] * back[inside]).T))
-            step += 1
-            for w, g, (m, v) in zip(weights, gradients, moments, strict=True):
-                g /= len(batch)
-                m += 0.1 * (g - m)
-                v += 0.001 * (g * g - v)
-                w -= 0.003 * (m / (1 - 0.9**step)) / (np.sqrt(v / (1 - 0.999**step)) + 1e-8)
-            for rows, change in changes:
-                np.subtract.at(model.embedding, rows, np.float32(0.3 / len(batch)) * change)
-    logits = np.array([_logit(model, texts[i]) for i in held])
-    overall = _threshold(logits, labels[held], 0.0)
-    for k in range(len(model.thresholds)):
-        own = language[held] == k
-        model.thresholds[k] = _threshold(logits[own], labels[held][own], overall)
-    return model
+    return Model(embedding, tuple(filters), output, np.zeros(len(FUNCTION_WORDS) + 1))
+
+
+def _rows_of(model: Model) -> np.ndarray:
+    """All trained values in rows of DIMENSIONS: the embedding, then filters and output."""
+    dense = np.concatenate([w.ravel() for w in (*model.filters, model.output)])
+    dense = np.append(dense, np.zeros(-len(dense) % DIMENSIONS, np.float32))
+    return np.concatenate([model.embedding, dense.reshape(-1, DIMENSIONS)])
+
+
+def _from_rows(rows: np.ndarray, like: Model) -> Model:
+    dense, parts = rows[BUCKETS:].ravel(), []
+    for w in (*like.filters, like.output):
+        parts.append(dense[:w.size].reshape(w.shape).copy())
+        dense = dense[w.size:]
+    return Model(rows[:BUCKETS].copy(), tuple(parts[:-1]), parts[-1], like.thresholds)
+
+
+class _Descent:
+    """Adam on filters and output, plain steps on the embedding, one batch of texts at a time."""
+
+    def __init__(self, model: Model):
+        self.model, self.step = model, 0
+        self.weights = [*model.filters, model.output]
+        self.moments = [(np.zeros_like(w), np.zeros_like(w)) for w in self.weights]
+
+    def learn(self, texts: list[tuple[int, np.ndarray]]) -> None:
+        model = self.model
+        gradients = [np.zeros_like(w) for w in self.weights]
+        changes = []
+        for toxic, words in texts:
+            features, peaks = _peaks(model, words)
+            flat = np.append(features.ravel(), np.float32(1))
+            error = 1 / (1 + np.exp(-float(flat @ model.output))) - toxic
+            gradients[-1] += error * flat
+            for n, (width, f) in enumerate(zip(WIDTHS, model.filters, strict=True)):
+                back = error * model.output[n * FILTERS:(n + 1) * FILTERS] * (features[n] > 0)
+                for k in range(width):   # only the words under each filter's peak learn
+                    at = peaks[n] + k
+                    inside = at < len(words)
+                    rows, part = words[at[inside]], slice(k * DIMENSIONS, (k + 1) * DIMENSIONS)
+                    gradients[n][part][:, inside] += model.embedding[rows].T * back[inside]
+                    changes.append((rows, (f[part][:, inside] * back[inside]).T))
+        self.step += 1
+        for w, g, (m, v) in zip(self.weights, gradients, self.moments, strict=True):
+            g /= len(texts)
+            m += 0.1 * (g - m)
+            v += 0.001 * (g * g - v)
+            w -= 0.003 * (m / (1 - 0.9**self.step)) / (np.sqrt(v / (1 - 0.999**self.step)) + 1e-8)
+        for rows, change in changes:
+            np.subtract.at(model.embedding, rows, np.float32(0.3 / len(texts)) * change)
+
+
+def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, int, np.ndarray]]:
+    """toxic, language and the buckets of the words of each text."""
+    for batch in batches:
+        for toxic, language, words in zip(*(batch.column(c) for c in ("toxic", "language", "words")), strict=True):
+            yield toxic.as_py(), language.as_py(), np.frombuffer(words.as_buffer(), np.uint16)
+
+
+def text_counts(fit: DataFrame) -> np.ndarray:
+    """Clean and toxic texts that hold each bucket, and all texts in a last column."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros((2, BUCKETS + 1), np.int64)
+        for toxic, _, words in _texts(batches):
+            counts[toxic, np.unique(words)] += 1
+            counts[toxic, BUCKETS] += 1
+        held = np.flatnonzero(counts.any(axis=0))
+        yield pa.RecordBatch.from_arrays([pa.array(held), *map(pa.array, counts[:, held])], ["bucket", "clean", "toxic"])
+
+    sums = (fit.mapInArrow(count, "bucket long, clean long, toxic long").groupBy("bucket")
+            .agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")).toArrow())
+    counts = np.zeros((2, BUCKETS + 1))
+    counts[:, sums.column("bucket").to_numpy()] = sums.column("clean").to_numpy(), sums.column("toxic").to_numpy()
+    return counts
+
+
+def _epoch(fit: DataFrame, model: Model) -> Model:
+    """The model after every task has gone through its texts once, what they changed being averaged."""
+    values = [f"v{i}" for i in range(DIMENSIONS)]
+
+    def descend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        start = _rows_of(model)
+        descent, waiting = _Descent(_from_rows(start, model)), []
+        for toxic, _, words in _texts(batches):
+            if len(words):
+                waiting.append((toxic, words))
+            if len(waiting) == BATCH:
+                descent.learn(waiting)
+                waiting = []
+        if waiting:
+            descent.learn(waiting)
+        change = _rows_of(descent.model).astype(np.float64) - start
+        rows = np.flatnonzero(change.any(axis=1))
+        fixed = np.rint(change[rows] * FIXED).astype(np.int64)
+        yield pa.RecordBatch.from_arrays([pa.array(rows), *(pa.array(c) for c in fixed.T.copy())], ["row", *values])
+
+    sums = (fit.mapInArrow(descend, ", ".join(f"{c} long" for c in ("row", *values))).groupBy("row")
+            .agg(F.count("*").alias("tasks"), *(F.sum(v).alias(v) for v in values)).toArrow())
+    after = _rows_of(model)
+    change = np.stack([sums.column(v).to_numpy() for v in values], axis=1) / FIXED / sums.column("tasks").to_numpy()[:, None]
+    after[sums.column("row").to_numpy()] += change.astype(np.float32)
+    return _from_rows(after, model)
+
+
+def _thresholds(held: DataFrame, model: Model) -> np.ndarray:
+    """The logit per language from which a text counts as toxic, from texts that the model has not learnt."""
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = [(language, round(STEPS * min(max(_logit(model, words), -30), 30)), toxic) for toxic, language, words in _texts([batch])]
+            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int32()) for c in zip(*rows)] if rows else [pa.array([], pa.int32())] * 3,
+                                             ["language", "step", "toxic"])
+
+    found = (held.mapInArrow(place, "language int, step int, toxic int").groupBy("language", "step")
+             .agg(F.sum("toxic").alias("toxic"), F.count_if(F.col("toxic") == 0).alias("clean")).toArrow())
+    language, step, toxic, clean = (found.column(c).to_numpy() for c in ("language", "step", "toxic", "clean"))
+
+    def cut(own: np.ndarray, prior: float) -> float:
+        steps, at = np.unique(step[own], return_inverse=True)
+        return _threshold(steps / STEPS, np.bincount(at, clean[own], len(steps)), np.bincount(at, toxic[own], len(steps)), prior)
+
+    overall = cut(language >= 0, 0.0)
+    return np.array([cut(language == k, overall) for k in range(len(FUNCTION_WORDS) + 1)])
 
 
 def _logit(model: Model, buckets: np.ndarray) -> float:
     return float(np.append(pooled(model, buckets), np.float32(1)) @ model.output)
 
 
-def _threshold(logits: np.ndarray, labels: np.ndarray, prior: float) -> float:
-    """The cut with the fewest errors, drawn to `prior` where few toxic texts tell."""
-    if not len(logits) or not labels.any():
+def _threshold(logits: np.ndarray, clean: np.ndarray, toxic: np.ndarray, prior: float) -> float:
+    """The cut with the fewest errors, drawn to `prior` where few toxic texts tell; logits ascend, with texts at each."""
+    if not toxic.sum():
         return prior
-    order = np.argsort(logits)
-    errors = np.concatenate([[0], np.cumsum(labels[order])]) + np.concatenate([np.cumsum((1 - labels[order])[::-1])[::-1], [0]])
+    errors = np.concatenate([[0], np.cumsum(toxic)]) + np.concatenate([np.cumsum(clean[::-1])[::-1], [0]])
     best = np.flatnonzero(errors == errors.min())
-    edges = np.concatenate([[logits.min() - 1], logits[order], [logits.max() + 1]])
-    cut = float(np.median([(edges[i] + edges[i + 1]) / 2 for i in best]))
-    share = labels.sum() / (labels.sum() + 10)
+    edges = np.concatenate([[logits[0] - 1], logits, [logits[-1] + 1]])
+    cut = float(np.median((edges[best] + edges[best + 1]) / 2))
+    share = toxic.sum() / (toxic.sum() + 10)
     return share * cut + (1 - share) * prior
 
 
 def _hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for words in word_groups(batch.column("text"), NOT_ALPHANUMERIC):
-            lists = pa.ListArray.from_arrays(pa.array(words.bounds.astype(np.int32)), pa.array(_buckets(words.hashes)))
+            buckets = _buckets(words.hashes).astype(np.uint16)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("toxic").slice(words.first, words.rows),
-                 pa.array(languages(words.hashes, words.bounds).astype(np.int32)), lists], ["toxic", "language", "words"])
+                [batch.column("doc_id").slice(words.first, words.rows),
+                 pa.array(languages(words.hashes, words.bounds).astype(np.int32)),
+                 pa.array([buckets[a:b].tobytes() for a, b in zip(words.bounds[:-1], words.bounds[1:], strict=True)], pa.binary())],
+                ["doc_id", "language", "words"])
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame) -> Model:
-    """Train on labelled documents: `docs` has doc_id and text, `labels` has doc_id and toxic (0 or 1).
+    """Train on all labelled documents: `docs` has doc_id and text, `labels` has doc_id and toxic (0 or 1).
 
-    The labelled texts that come first by a hash of their id are used, whole:
-    at most SAMPLE of them and SAMPLE_BYTES together, none above LONGEST bytes.
-    An id labelled twice is toxic if one label says so.  Without labelled
-    texts, every text gets the same low score.
+    Four fifths of them, by a hash of their id, train the model, and the others
+    set its thresholds.  An id labelled twice is toxic if one label says so;
+    repeated rows count once.  Without labelled texts, every text gets a low score.
     """
-    known = labels.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("toxic").cast("int").alias("toxic"))
-    chosen = (known.where("toxic in (0, 1) and doc_id is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE))
-    labelled = (docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.xxhash64("text").alias("text_key"),
-                            F.octet_length("text").alias("bytes"))
-                .where(F.col("bytes") <= LONGEST).join(F.broadcast(chosen), "doc_id"))
-    # An id may stand for several texts, so texts are counted and measured before any is fetched.
-    place = (F.xxhash64("doc_id"), F.col("doc_id"), F.col("text_key"))
-    sample = (labelled.select("doc_id", "text_key", "bytes").distinct().orderBy(*place).limit(SAMPLE)
-              .withColumn("total", F.sum("bytes").over(Window.orderBy(*place))).where(F.col("total") <= SAMPLE_BYTES))
-    rows = (labelled.join(F.broadcast(sample.select("doc_id", "text_key")), ["doc_id", "text_key"])
-            .dropDuplicates(["doc_id", "text_key"]).select("toxic", "text")
-            .mapInArrow(_hashed, "toxic int, language int, words array<int>").toArrow())
-    texts = [np.array(words.values, np.int32) for words in rows.column("words")]
-    toxic, language = rows.column("toxic").to_numpy(), rows.column("language").to_numpy()
-    # Rows arrive in any order; training follows the content so that reruns agree.
-    order = np.array(sorted(range(len(texts)), key=lambda i: (
-        len(texts[i]), texts[i][:8].tolist(), texts[i].tobytes(), toxic[i], language[i])), int)
-    return train([texts[i] for i in order], toxic[order], language[order])
+    known = (labels.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("toxic").cast("int").alias("toxic"))
+             .where("toxic in (0, 1) and doc_id is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic")))
+    shards = min(SHARDS, 1 + known.count() // SHARD_TEXTS)
+    # Words travel as two bytes each.  Texts are dealt and ordered by id, so that reruns agree.
+    labelled = (docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id is not null")
+                .mapInArrow(_hashed, "doc_id long, language int, words binary").join(known, "doc_id")
+                .repartition(shards, "doc_id").dropDuplicates(["doc_id", "words"])
+                .sortWithinPartitions(F.xxhash64("doc_id"), "doc_id", "words")
+                .withColumn("held", F.pmod(F.xxhash64("doc_id"), F.lit(5)) == 0).persist(StorageLevel.DISK_ONLY))
+    try:
+        fit = labelled.where("not held").select("toxic", "language", "words")
+        model = untrained(text_counts(fit))
+        for _ in range(EPOCHS):
+            model = _epoch(fit, model)
+        return model._replace(thresholds=_thresholds(labelled.where("held").select("toxic", "language", "words"), model))
+    finally:
+        labelled.unpersist()
 
 
 def toxicity_scores(model: Model, texts: pa.Array) -> np.ndarray:
