@@ -26,7 +26,7 @@ BUCKETS = 1 << 16
 DIMENSIONS = 8
 WIDTHS = (1, 2, 3)
 FILTERS = 8                # per width
-SHARD_TEXTS = 8_000        # labelled texts that one task trains on,
+SHARD_TEXTS = 1_000        # labelled texts that one task trains on,
 SHARDS = 64                # or more, beyond this many tasks
 EPOCHS = 6
 BATCH = 64
