@@ -89,3 +89,10 @@ def test_kafka_rows_keep_the_order_of_each_key(spark):
     for r in topic.kafka_rows(_messages(spark, range(60)).repartition(7)).collect():
         sent[bytes(r.key)].append(bytes(r.value))
     assert sent == {f"c{k}".encode(): [f"p{i}".encode() for i in range(k, 60, 3)] for k in range(3)}
+
+
+def test_segments_are_filled(spark, scratch_dir):
+    """However many tasks order the messages, only the last segment is smaller than the rest."""
+    assert topic.append_segments(_messages(spark, range(0, 310, 3)).repartition(7), scratch_dir, 10) == 11
+    assert topic.append_segments(_messages(spark, []), f"{scratch_dir}/none", 10) == 1
+    assert tables.read_messages(spark, f"{scratch_dir}/none").count() == 0
