@@ -7,8 +7,11 @@ over tasks.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -75,32 +78,75 @@ def creative_moves(facts: DataFrame) -> DataFrame:
     return moves.union(lost).groupBy("campaign_id", "source", "target", "outcome").agg(F.count("*").alias("moves"))
 
 
-def removal_effects(moves: pa.Table) -> pa.Table:
+def _invert(a: np.ndarray, block: int = 512) -> np.ndarray:
+    """Inverse of `a` in its own memory; pivots stay in their blocks, which suits chains that end."""
+    for start in range(0, len(a), block):
+        own = slice(start, start + block)
+        pivot = np.linalg.inv(a[own, own])
+        row, column = pivot @ a[own], a[:, own].copy()
+        row[:, own] = pivot
+        a[:, own] = 0
+        for other in range(0, len(a), block):
+            if other != start:
+                a[other:other + block] -= column[other:other + block] @ row
+        a[own] = row
+    return a
+
+
+def removal_effects(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Removal effect and credit of each creative of one campaign, from its moves.
 
     A conversion is lost without a creative if its path passes through it: the
     chance ever to reach the creative times the chance to convert from there.
+    Moves are held as numbers, and one square matrix over the creatives.
     """
-    rows = moves.select(["source", "target", "outcome", "moves"]).to_pydict()
-    names = sorted({*rows["source"], *rows["target"]} - {None})
-    place = {name: i for i, name in enumerate(names)}
-    n = len(names)
-    counts = np.zeros((n + 1, n + 2))          # from each creative, last from the start; to each creative, converted, lost
-    for source, target, outcome, size in zip(*rows.values(), strict=True):
-        to = place[target] if outcome is None else n + (outcome == "lost")
-        counts[n if source is None else place[source], to] += size
-    converted = counts[:, n].sum()
-    if not converted:
-        return _CREDITS.empty_table()
-    chances = counts / counts.sum(axis=1, keepdims=True)
-    visits = np.linalg.inv(np.eye(n) - chances[:n, :n])       # expected visits of each creative from each other one
-    convert = visits @ chances[:n, n]
-    leads = chances[:n, n] > 0
-    while (more := leads | (chances[:n, :n][:, leads] > 0).any(axis=1)).sum() > leads.sum():
-        leads = more
-    reached = (chances[n, :n] @ visits) / np.diag(visits)
-    effect = np.where(leads, reached * convert / (chances[n, :n] @ convert), 0.0)
-    return pa.table([[moves.column("campaign_id")[0].as_py()] * n, names, effect, converted * effect / effect.sum()], schema=_CREDITS)
+    places: dict[str, int] = {}
+
+    def numbered(names: pa.Array) -> np.ndarray:
+        """Each name's place, -1 for null."""
+        coded = names.dictionary_encode()
+        own = [places.setdefault(name, len(places)) for name in coded.dictionary.to_pylist()]
+        return np.array([*own, -1], np.int32)[coded.indices.fill_null(len(own)).to_numpy(zero_copy_only=False)]
+
+    moves, campaign = [], None
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        campaign = batch.column("campaign_id")[0].as_py()
+        source, target = numbered(batch.column("source")), numbered(batch.column("target"))
+        lost = pc.equal(batch.column("outcome"), "lost").fill_null(False).to_numpy(zero_copy_only=False)
+        moves.append((source, np.where(lost, np.int32(-2), target), batch.column("moves").to_numpy()))
+    names, n = sorted(places), len(places)
+    rank = np.full(n + 1, n)                   # the start, place -1, comes last
+    rank[[places[name] for name in names]] = np.arange(n)
+    chances, converted, total = np.zeros((n + 1, n)), np.zeros(n + 1), np.zeros(n + 1)
+    for source, target, size in moves:
+        source, on = rank[source], target >= 0
+        np.add.at(total, source, size)
+        np.add.at(converted, source[target == -1], size[target == -1])
+        np.add.at(chances, (source[on], rank[target[on]]), size[on])
+    conversions = converted.sum()
+    if not conversions:
+        yield pa.RecordBatch.from_pylist([], schema=_CREDITS)
+        return
+    chances /= total[:, None]
+    convert_next, first = converted[:n] / total[:n], chances[n].copy()
+    leads, before = np.append(convert_next > 0, False), -1
+    while leads.sum() > before:
+        before = leads.sum()
+        for source, target, _ in moves:
+            on = target >= 0
+            leads[rank[source[on]][leads[rank[target[on]]]]] = True
+    leads = leads[:n]
+    stays = chances[:n]
+    np.subtract(0, stays, out=stays)
+    stays[np.diag_indices(n)] += 1
+    visits = _invert(stays)                    # expected visits of each creative from each other one
+    convert = visits @ convert_next
+    reached = (first @ visits) / np.diag(visits)
+    effect = np.where(leads, reached * convert / (first @ convert), 0.0)
+    yield pa.RecordBatch.from_arrays([pa.array([campaign] * n, pa.string()), pa.array(names, pa.string()), pa.array(effect),
+                                      pa.array(conversions * effect / effect.sum())], schema=_CREDITS)
 
 
 def multi_touch_attribution(facts: DataFrame) -> DataFrame:

@@ -5,8 +5,10 @@ from __future__ import annotations
 import datetime as dt
 import json
 import random
+import tracemalloc
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
 
 from adtally.operators import journeys, quality, summaries
@@ -144,3 +146,25 @@ def test_schema_drift_counts_fields_and_types(spark):
     assert {k: (r.messages, r.first_message_id) for k, r in got.items()} == {k: (len(v), v[0]) for k, v in want.items()}
     expected = {("event_type", "string"), ("bid_price_cpm", "number"), ("bid_price_cpm", "null")}
     assert {k for k, r in got.items() if r.expected} == expected
+
+
+def test_removal_effects_hold_one_matrix():
+    """A made-up campaign in which each creative leads to the next few or converts: every removal costs something."""
+    n = 1500
+    names = [f"c{i:04d}" for i in range(n)]
+    rows = [(names[i], names[(i + k) % n], None) for i in range(n) for k in range(1, 6)]
+    rows += [(None, name, None) for name in names] + [(name, None, "converted") for name in names]
+    source, target, outcome = (pa.array(c, pa.string()) for c in zip(*rows))
+    moves = pa.table([pa.array(["a"] * len(rows)), source, target, outcome, pa.array([1] * len(rows))],
+                     ["campaign_id", "source", "target", "outcome", "moves"])
+    tracemalloc.start()
+    try:
+        got = pa.Table.from_batches(journeys.removal_effects(iter(moves.to_batches(1000))))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < 4 * 8 * n * n
+    assert got.column("creative_id").to_pylist() == names
+    effects = got.column("removal_effect").to_numpy()
+    assert effects.min() > 0 and effects.max() - effects.min() < 1e-9
+    assert abs(sum(got.column("credited_conversions").to_pylist()) - n) < 1e-6
