@@ -283,10 +283,11 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame) -> Model:
     known = (labels.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("toxic").cast("int").alias("toxic"))
              .where("toxic in (0, 1) and doc_id is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic")))
     shards = min(SHARDS, 1 + known.count() // SHARD_TEXTS)
-    # Words travel as two bytes each.  Texts are dealt and ordered by id, so that reruns agree.
+    # Words travel as two bytes each, and once: texts and labels are dealt alike before they meet.
+    # Texts are dealt and ordered by id, so that reruns agree.
     labelled = (docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id is not null")
-                .mapInArrow(_hashed, "doc_id long, language int, words binary").join(known, "doc_id")
-                .repartition(shards, "doc_id").dropDuplicates(["doc_id", "words"])
+                .mapInArrow(_hashed, "doc_id long, language int, words binary").repartition(shards, "doc_id")
+                .join(known.repartition(shards, "doc_id"), "doc_id").dropDuplicates(["doc_id", "words"])
                 .sortWithinPartitions(F.xxhash64("doc_id"), "doc_id", "words")
                 .withColumn("held", F.pmod(F.xxhash64("doc_id"), F.lit(5)) == 0).persist(StorageLevel.DISK_ONLY))
     try:
